@@ -1,0 +1,58 @@
+"""Compare a Spark DataFrame with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+import duckdb
+
+TABLES = ("warc_files", "warc_records", "doc_files", "text_store")
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v).hex()
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def duck_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+    rel = con.sql(sql)
+    return list(rel.columns), [tuple(_norm(x) for x in r) for r in rel.fetchall()]
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def assert_same(df, sf_dir: str, sql: str) -> int:
+    cols_s, rows_s = spark_rows(df)
+    cols_d, rows_d = duck_rows(sf_dir, sql)
+    assert cols_s == cols_d, (cols_s, cols_d)
+    cs, cd = Counter(map(repr, rows_s)), Counter(map(repr, rows_d))
+    only_s = list((cs - cd).elements())[:5]
+    only_d = list((cd - cs).elements())[:5]
+    assert not only_s and not only_d, f"spark-only: {only_s}\nduckdb-only: {only_d}"
+    return len(rows_s)
