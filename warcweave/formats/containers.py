@@ -183,16 +183,16 @@ def member_type(data: bytes) -> str:
 
 
 def walk(data: bytes, mime: str, budget: Budget, depth: int = 1, prefix: str = ""):
-    """Every member recursively as ``(member_path, index, depth, bytes, mime)``; tars are entered,
-    not listed. Raises after yielding what was read when a container is damaged."""
+    """Every member recursively as ``(member_path, index, depth, bytes, mime)``.
+
+    A tar found as a member is listed like any member, and its own members follow one level
+    deeper. Raises after yielding what was read when a container is damaged or a limit passes.
+    """
     if depth > budget.max_depth:
         raise LimitExceeded(f"nesting passes depth {budget.max_depth}")
     for index, (name, body) in enumerate(members(data, mime, budget)):
         path = f"{prefix}{name if name is not None else '-'}"
         kind = member_type(body)
-        if kind == "application/x-tar":
-            yield from walk(body, kind, budget, depth, prefix=path + "/")
-            continue
         yield path, index, depth, body, kind
         if kind in CONTAINER_TYPES and kind != "message/rfc822":
             yield from walk(body, kind, budget, depth + 1, prefix=path + "/")

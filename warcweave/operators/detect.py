@@ -14,6 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from warcweave.formats import sniff
+from warcweave.session import ship_package
 
 OCTET = "application/octet-stream"
 
@@ -46,6 +47,7 @@ def _probe(data: Column) -> Column:
 
 def detect_mime(data: Column) -> Column:
     """Media type of a binary column by the ordered content rules (see ``formats.sniff.detect``)."""
+    ship_package()
     probe = _probe(data)
     root = F.regexp_extract(probe, sniff.XML_ROOT.pattern, 1)
     local = F.element_at(F.split(root, ":"), -1)

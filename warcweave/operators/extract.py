@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
-from warcweave.formats import containers, dispatch
+from warcweave.formats import containers, dispatch, pdf
+from warcweave.session import ship_package
 
 EXTRACT_SCHEMA = StructType(
     [
@@ -31,6 +32,7 @@ META_CHARSET = r"(?i)<meta[^>]*?charset\s*=\s*[\"']?\s*([A-Za-z0-9._:-]+)"
 
 
 def _make_udf(html_markup: bool, max_inflated: int, max_members: int, max_depth: int):
+    ship_package()
     def run(mime: pd.Series, data: pd.Series) -> pd.DataFrame:
         rows = []
         for m, d in zip(mime, data):
@@ -106,28 +108,22 @@ def extract_text(
     out = df.withColumn(
         "_ext", udf(F.when(needs_python, mime), F.when(needs_python, data))
     )
-    return (
-        out.withColumn(
-            "content",
-            F.when(skip, F.lit(None).cast("string"))
+    # all outputs are computed from the input columns at once, so an input column named
+    # ``content`` (raw bytes) is read before it is replaced by the extracted text
+    return out.withColumns(
+        {
+            "content": F.when(skip, F.lit(None).cast("string"))
             .when(unsupported, F.lit(""))
             .when(fast, data.cast("string"))
             .otherwise(F.col("_ext.content")),
-        )
-        .withColumn(
-            "ext_status",
-            F.when(skip, F.lit(None).cast("string"))
+            "ext_status": F.when(skip, F.lit(None).cast("string"))
             .when(unsupported, F.lit("unsupported"))
             .when(fast, F.lit("ok"))
             .otherwise(F.col("_ext.status")),
-        )
-        .withColumn("ext_error", F.when(~skip & needs_python, F.col("_ext.error")))
-        .withColumn(
-            "charset",
-            F.when(fast, F.lit("UTF-8")).when(needs_python, F.col("_ext.charset")),
-        )
-        .drop("_ext")
-    )
+            "ext_error": F.when(~skip & needs_python, F.col("_ext.error")),
+            "charset": F.when(fast, F.lit("UTF-8")).when(needs_python, F.col("_ext.charset")),
+        }
+    ).drop("_ext")
 
 
 def with_content_type(mime: Column, charset: Column) -> Column:
@@ -136,3 +132,64 @@ def with_content_type(mime: Column, charset: Column) -> Column:
         mime.isin("text/html", "text/plain") & charset.isNotNull(),
         F.concat(mime, F.lit("; charset="), charset),
     ).otherwise(mime)
+
+
+PAGES_TYPE = ArrayType(StringType())
+MEMBERS_TYPE = ArrayType(
+    StructType(
+        [
+            StructField("member_path", StringType()),
+            StructField("member_index", IntegerType()),
+            StructField("depth", IntegerType()),
+            StructField("payload", BinaryType()),
+        ]
+    )
+)
+
+
+def _pages_or_none(data) -> list[str] | None:
+    if data is None:
+        return None
+    try:
+        return pdf.pdf_pages(bytes(data))
+    except Exception:
+        return None
+
+
+def _pdf_pages(data: pd.Series) -> pd.Series:
+    return data.map(_pages_or_none)
+
+
+def pdf_pages_udf(data: Column) -> Column:
+    """Page texts of a PDF in page-tree order; NULL when the file cannot be read."""
+    ship_package()
+    return pandas_udf(_pdf_pages, PAGES_TYPE)(data)
+
+
+def _members(data, mime, max_inflated, max_members, max_depth):
+    if data is None or mime is None:
+        return None
+    budget = containers.Budget(max_inflated, max_members, max_depth)
+    out = []
+    try:
+        for path, index, depth, body, _kind in containers.walk(bytes(data), mime, budget):
+            out.append({"member_path": path, "member_index": index, "depth": depth, "payload": body})
+    except Exception:
+        pass  # a damaged container or a passed limit keeps the members read so far
+    return out
+
+
+def container_members_udf(
+    max_inflated: int = containers.DEFAULT_MAX_INFLATED,
+    max_members: int = containers.DEFAULT_MAX_MEMBERS,
+    max_depth: int = containers.DEFAULT_MAX_DEPTH,
+):
+    """UDF of (payload, mime) giving every member, recursively, within the limits."""
+    ship_package()
+
+    def run(data: pd.Series, mime: pd.Series) -> pd.Series:
+        return pd.Series(
+            [_members(d, m, max_inflated, max_members, max_depth) for d, m in zip(data, mime)]
+        )
+
+    return pandas_udf(run, MEMBERS_TYPE)

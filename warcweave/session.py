@@ -40,3 +40,40 @@ def shared_dir(spark: SparkSession) -> str:
         current = tempfile.mkdtemp(prefix="warcweave-checkpoint-")
         sc.setCheckpointDir(current)
     return current.replace("file:", "", 1) if current.startswith("file:") and not current.startswith("file://") else current
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Executors do not share the driver's working directory or ``sys.path``, so UDFs that import
+    package modules need the package shipped. When it was already passed with ``--py-files`` (or
+    is installed on the workers) nothing is done; otherwise a zip of the package is added with
+    ``addPyFile``, which distributes it through Spark's own file server.
+    """
+    import os
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    if "warcweave" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        _SHIPPED.add(app)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="warcweave-pkg-")
+    zip_path = os.path.join(out_dir, "warcweave.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(app)
