@@ -27,7 +27,7 @@ def sf_dir(data_root) -> str:
 def spark():
     from warcweave.session import build_session
 
-    s = build_session("local[4]", **{"spark.sql.shuffle.partitions": "8"})
+    s = build_session("local[*]", **{"spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
