@@ -82,3 +82,16 @@ def content_length_short(block: Column, headers: Column) -> Column:
 def drop_bookkeeping(df: DataFrame) -> DataFrame:
     """Drop warc-fields and dns records; expects ``content_type`` from :func:`with_record_fields`."""
     return df.where(~is_bookkeeping(F.col("content_type")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row Python work all cores when the input arrives in fewer splits than cores.
+
+    A table stored as one large row group is read by a single task; redistributing its rows
+    round-robin lets extraction use every core. On inputs already split wider than the cluster's
+    parallelism (any large crawl) this is a no-op, so it never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

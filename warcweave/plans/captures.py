@@ -21,6 +21,7 @@ from warcweave.operators.records import (
     content_length_short,
     distinct_records,
     drop_bookkeeping,
+    spread,
     with_record_fields,
 )
 from warcweave.operators.routing import route_of, select_route
@@ -84,7 +85,7 @@ def capture_rows(
 
 
 def table_capture_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return capture_rows(read_table(spark, tables_dir, "warc_records"))
+    return capture_rows(spread(read_table(spark, tables_dir, "warc_records")))
 
 
 def extract_capture_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from warcweave.formats import containers
 from warcweave.operators.detect import detect_mime
 from warcweave.operators.extract import container_members_udf, extract_text, pdf_pages_udf
 from warcweave.operators.failures import with_status_totals
+from warcweave.operators.records import spread
 from warcweave.tables import read_table
 
 DEFAULT_MAX_CHARS = 100_000
@@ -56,7 +57,7 @@ CONTAINER_TEXT_TYPES = (
 
 
 def doc_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "doc_files")
+    return spread(read_table(spark, tables_dir, "doc_files"))
 
 
 def file_extension(path) -> F.Column:

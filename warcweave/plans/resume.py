@@ -1,0 +1,72 @@
+"""A crawl-to-table run that can stop at any point and be resumed.
+
+Archives are processed in groups. Each group's rows are appended to the Parquet table (partitioned
+by route) tagged with the run's id, and only after that write succeeds is the group recorded in
+the table's commit log (``_commits``, hidden from Parquet readers by its name). Readers see only
+rows whose (archive, run id) pair is committed, so rows of a group that was cut short are never
+visible, and a resumed run re-reads only archives without a commit. Running the resume again when
+everything is committed reads no archive and changes nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from warcweave.plans.jobs import TABLE_COLUMNS, crawl_captures
+from warcweave.sources.listing import list_files
+from warcweave.sources.readers import register_sources
+
+COMMITS = "_commits"
+
+
+def _commits(spark: SparkSession, table_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{table_path.rstrip('/')}/{COMMITS}")
+    except Exception:
+        return None
+
+
+def committed_archives(spark: SparkSession, table_path: str) -> set[str]:
+    commits = _commits(spark, table_path)
+    if commits is None:
+        return set()
+    # the commit log holds one small row per archive
+    return {r.archive_path for r in commits.select("archive_path").distinct().toLocalIterator()}
+
+
+def crawl_group(spark: SparkSession, input_path: str, table_path: str, archives: list[str], run_id: str) -> None:
+    """Append the rows of ``archives`` under ``run_id``, then commit them."""
+    register_sources(spark)
+    scan = spark.read.format("warc").option("files", "\n".join(archives)).load(input_path)
+    rows = crawl_captures(scan).select(*TABLE_COLUMNS).withColumn("run_id", F.lit(run_id))
+    rows.write.mode("append").partitionBy("route").parquet(table_path)
+    log = spark.createDataFrame([(a, run_id) for a in archives], "archive_path string, run_id string")
+    log.write.mode("append").parquet(f"{table_path.rstrip('/')}/{COMMITS}")
+
+
+def resume_crawl_to_route_table(
+    spark: SparkSession, input_path: str, table_path: str, group_size: int = 64
+) -> DataFrame:
+    """Process the archives of ``input_path`` that the table has not committed; return the table."""
+    if not input_path or not table_path:
+        raise ValueError("input and output paths are required")
+    done = committed_archives(spark, table_path)
+    pending = [f.relative for f in list_files(input_path) if f.relative not in done]
+    run_id = uuid.uuid4().hex
+    for start in range(0, len(pending), group_size):
+        crawl_group(spark, input_path, table_path, pending[start : start + group_size], run_id)
+    return read_committed(spark, table_path)
+
+
+def read_committed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table's committed rows."""
+    commits = _commits(spark, table_path)
+    cols = [c for c in TABLE_COLUMNS]
+    if commits is None:
+        return spark.createDataFrame([], "archive_path string, record_index bigint, id string, content_type string, "
+                                     "content string, mime string, status string, error string, route string")
+    table = spark.read.parquet(table_path)
+    return table.join(commits.dropDuplicates(), ["archive_path", "run_id"], "left_semi").select(*cols)

@@ -48,6 +48,8 @@ class FolderReader(DataSourceReader):
         return _partitions(list_files(self.root))
 
     def read(self, partition: FilesPartition):
+        if partition is None:  # Spark asks for one empty partition when there are none
+            return
         for path, relative, mtime in partition.files:
             yield _row(path, relative, mtime)
 
@@ -83,6 +85,8 @@ class FolderStreamReader(DataSourceStreamReader):
         return _partitions([f for f in self._pending(lo) if self._key(f) <= list(hi)])
 
     def read(self, partition: FilesPartition):
+        if partition is None:  # Spark asks for one empty partition when there are none
+            return
         for path, relative, mtime in partition.files:
             yield _row(path, relative, mtime)
 

@@ -24,6 +24,12 @@ SCHEMA = (
     "archive_path string, record_index bigint, warc_version string, "
     "headers array<struct<name:string,value:string>>, block binary, scan_error string"
 )
+# With option includeFileTime=true each row also carries its archive's modification time.
+FILE_TIME_FIELD = ", archive_modification_time timestamp"
+
+
+def _with_time(options: dict) -> bool:
+    return str(options.get("includeFileTime", "false")).lower() == "true"
 CHUNK = 1 << 20
 _FOLD = re.compile(r"\r?\n[ \t]+")
 
@@ -188,24 +194,46 @@ def read_archive(path: str, relative: str) -> Iterator[tuple]:
 
 
 class ArchivePartition(InputPartition):
-    def __init__(self, files: list[tuple[str, str]]) -> None:
+    def __init__(self, files: list[tuple[str, str, str]]) -> None:
         super().__init__(files)
         self.files = files
 
 
+def _partition(f: Listed) -> ArchivePartition:
+    return ArchivePartition([(f.path, f.relative, f.mtime.isoformat())])
+
+
+def _read(partition: ArchivePartition, with_time: bool):
+    import datetime as dt
+
+    if partition is None:  # Spark asks for one empty partition when there are none
+        return
+    for path, relative, mtime in partition.files:
+        if with_time:
+            when = dt.datetime.fromisoformat(mtime)
+            for row in read_archive(path, relative):
+                yield row + (when,)
+        else:
+            yield from read_archive(path, relative)
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict) -> None:
         self.root = options.get("path") or ""
         if not self.root:
             raise ValueError("an archive folder path is required")
+        self.with_time = _with_time(options)
+        listed = options.get("files")
+        self.options_files = None if listed is None else set(p for p in listed.split("\n") if p)
 
     def partitions(self):
-        files = [f for f in list_files(self.root) if f.size > 0]
-        return [ArchivePartition([(f.path, f.relative)]) for f in files]
+        # option "files": newline-separated relative paths to read instead of the whole folder
+        only = self.options_files
+        files = [f for f in list_files(self.root) if f.size > 0 and (only is None or f.relative in only)]
+        return [_partition(f) for f in files]
 
     def read(self, partition: ArchivePartition):
-        for path, relative in partition.files:
-            yield from read_archive(path, relative)
+        yield from _read(partition, self.with_time)
 
 
 class WarcStreamReader(DataSourceStreamReader):
@@ -219,6 +247,7 @@ class WarcStreamReader(DataSourceStreamReader):
         self.root = options.get("path") or ""
         if not self.root:
             raise ValueError("an archive folder path is required")
+        self.with_time = _with_time(options)
 
     @staticmethod
     def _key(f: Listed) -> list:
@@ -240,11 +269,10 @@ class WarcStreamReader(DataSourceStreamReader):
         if hi is None:
             return []
         chosen = [f for f in self._pending(lo) if self._key(f) <= list(hi)]
-        return [ArchivePartition([(f.path, f.relative)]) for f in chosen if f.size > 0]
+        return [_partition(f) for f in chosen if f.size > 0]
 
     def read(self, partition: ArchivePartition):
-        for path, relative in partition.files:
-            yield from read_archive(path, relative)
+        yield from _read(partition, self.with_time)
 
     def commit(self, end: dict) -> None:
         return None
@@ -258,7 +286,7 @@ class WarcDataSource(DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return SCHEMA
+        return SCHEMA + (FILE_TIME_FIELD if _with_time(self.options) else "")
 
     def reader(self, schema):
         return WarcReader(self.options)
