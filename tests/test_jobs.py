@@ -90,3 +90,12 @@ def test_folder_text_lines(spark, tmp_path):
     assert got == {"/a.txt": ("esimene, rida\nteine", "ok"), "/b.txt": ("FAILED", "too_long")}
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in os.listdir(out) if f.startswith("part"))
     assert sorted(text.split(")\n")[:-1]) == sorted(["(/a.txt,esimene, rida\nteine", "(/b.txt,FAILED"])
+
+
+def test_command_line_requires_both_paths():
+    from warcweave.__main__ import main
+
+    with pytest.raises(ValueError):
+        main(["crawl"])
+    with pytest.raises(ValueError):
+        main(["folder", "only-input"])
