@@ -169,6 +169,10 @@ def parse_records(src: ByteSource) -> Iterator[tuple[str, list[tuple[str, str]],
         n = int(length)
         block = src.read(n)
         if len(block) < n:
+            # the file ended inside the block; a closing CRLF pair at the very end is the record
+            # separator, not block content
+            if block.endswith(b"\r\n\r\n"):
+                block = block[:-4]
             yield version, headers, block, f"record cut short: {len(block)} of {n} block bytes"
             return
         yield version, headers, block, None
