@@ -1,0 +1,51 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+``skew_join`` joins a large side to a side with at most one row per key (a lookup). Keys holding
+more than ``hot_rows`` rows of the large side are found with one aggregation (combined within
+tasks before its shuffle) and kept to at most ``max_hot_keys`` entries, so the list has a proven
+size bound and is broadcast. Rows of hot keys on the large side are spread over ``salts`` buckets
+by a hash of the row; the lookup rows of those keys are copied once per bucket. Other keys join
+unchanged. Adaptive execution's skew handling still applies on top.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = 100_000, max_hot_keys: int = 1000) -> DataFrame:
+    """Keys of ``df`` with more than ``hot_rows`` rows, the ``max_hot_keys`` largest at most."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > hot_rows)
+    return counts.orderBy(F.col("count").desc()).limit(max_hot_keys).select(F.col(key).alias("_hot_key"))
+
+
+def skew_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    big_key: Column,
+    lookup_key: str,
+    how: str = "left",
+    salts: int = 32,
+    hot_rows: int = 100_000,
+    max_hot_keys: int = 1000,
+    spread_by: list[str] | None = None,
+) -> DataFrame:
+    """``big`` joined to ``lookup`` (one row per ``lookup_key``) on ``big_key == lookup_key``.
+
+    ``spread_by`` names the ``big`` columns hashed to pick a hot row's bucket (all columns by
+    default); hashing keeps the result independent of task layout and retries.
+    """
+    big = big.withColumn("_jk", big_key)
+    hot = F.broadcast(hot_keys(big.select("_jk"), "_jk", hot_rows, max_hot_keys).withColumn("_hot", F.lit(True)))
+    cols = spread_by or [c for c in big.columns if c != "_jk"]
+    big = big.join(hot, big["_jk"] == hot["_hot_key"], "left").drop("_hot_key")
+    big = big.withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts))).otherwise(F.lit(0))
+    ).drop("_hot")
+    lk = lookup.join(hot, lookup[lookup_key] == hot["_hot_key"], "left").drop("_hot_key")
+    lk = lk.withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    joined = big.join(lk, (big["_jk"] == lk[lookup_key]) & (big["_salt"] == lk["_salt"]), how)
+    return joined.drop("_jk", "_salt")

@@ -19,6 +19,7 @@ from warcweave.functions.headers import header_value
 from warcweave.functions.text import squeeze_whitespace, word_count
 from warcweave.operators.detect import detect_mime
 from warcweave.operators.failures import is_failed
+from warcweave.operators.joins import skew_join
 from warcweave.operators.records import distinct_records, drop_bookkeeping, with_record_fields
 from warcweave.operators.sampling import sample_per_group
 from warcweave.plans.captures import table_capture_rows
@@ -193,7 +194,8 @@ def revisit_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     originals = _record_ids(spark, tables_dir)
-    j = revisits.join(originals, F.trim(revisits["refers_to"]) == originals["rid"], "left")
+    # many revisits can name one popular original: salt hot ids instead of one task taking them
+    j = skew_join(revisits, originals, F.trim(F.col("refers_to")), "rid", spread_by=KEY)
     return j.select(
         *KEY,
         "refers_to",
@@ -214,7 +216,7 @@ def request_response_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
         df.select(*KEY, header_value(F.col("headers"), "WARC-Concurrent-To").alias("concurrent_to"), "id")
     )
     responses = _record_ids(spark, tables_dir, ("response",))
-    j = requests.join(responses, F.trim(requests["concurrent_to"]) == responses["rid"], "left")
+    j = skew_join(requests, responses, F.trim(F.col("concurrent_to")), "rid", spread_by=KEY)
     return j.select(
         *KEY,
         "concurrent_to",
