@@ -199,7 +199,7 @@ def test_rtf_text():
     # a made-up RTF document
     doc = (b"{\\rtf1\\ansi\\ansicpg1252{\\fonttbl{\\f0 Arial;}}{\\*\\generator x;}"
            b"{\\b Pealkiri}\\par Esimene \\'f5un\\u8364?, {\\i kaldkiri}\\par\\tab l\\~opp\\}}")
-    assert rtf.rtf_text(doc).split("\n") == ["Pealkiri", "Esimene õun€, kaldkiri", "l opp}"]
+    assert rtf.rtf_text(doc).split("\n") == ["Pealkiri", "Esimene õun€, kaldkiri", "l\u00a0opp}"]
     with pytest.raises(ValueError):
         rtf.rtf_text(b"not rtf")
 
