@@ -30,15 +30,19 @@ SIGNATURES = [
 ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
 
 # XML root element after the declaration and any comments, processing instructions or doctype.
+# Repeated parts are single character classes, so long prologs cannot exhaust a regex stack.
 XML_ROOT = re.compile(
-    r"^\s*<\?xml[\s\S]*?\?>(?:\s+|<!--[\s\S]*?-->|<\?[\s\S]*?\?>|<!DOCTYPE(?:[^\[>]|\[[\s\S]*?\])*>)*"
+    r"^\s*<\?xml[\s\S]*?\?>(?:\s+|<!--[\s\S]*?-->|<\?[\s\S]*?\?>|<!DOCTYPE[^\[>]*(?:\[[\s\S]*?\][^\[>]*)?>)*"
     r"<([A-Za-z_][^\s/>]*)"
 )
 XML_START = re.compile(r"^\s*<\?xml")
 HTML_START = re.compile(r"^\s*<(?:!DOCTYPE html|html|head|body|title)", re.IGNORECASE)
-MAIL_HEAD = re.compile(r"^(?:From [^\n]*\n)?((?:[!-9;-~]+:[^\n]*\n(?:[ \t][^\n]*\n)*)+)")
-MAIL_FROM = re.compile(r"(?im)^From:")
-MAIL_OTHER = re.compile(r"(?im)^(?:Date|Subject):")
+# Mail: an optional mbox "From " line, then header lines ("Name: value" or folded continuations)
+# up to the first line that is neither; that block must hold From: and Date: or Subject:.
+MBOX_LINE = re.compile(r"^From [^\n]*\n")
+NOT_HEADER_LINE = re.compile(r"(?:^|(?<=\n))(?![!-9;-~]+:[^\n]*\n|[ \t][^\n]*\n)")
+MAIL_FROM = re.compile(r"(?:^|(?<=\n))[Ff][Rr][Oo][Mm]:")
+MAIL_OTHER = re.compile(r"(?:^|(?<=\n))(?:[Dd][Aa][Tt][Ee]|[Ss][Uu][Bb][Jj][Ee][Cc][Tt]):")
 CONTROL = re.compile(r"[\x00-\x08\x0b\x0e-\x1f]")
 
 XML_ROOT_TYPES = {
@@ -89,12 +93,16 @@ def is_valid_utf8(data: bytes) -> bool:
         return False
 
 
+def mail_head(text: str) -> str:
+    """The header block at the start of ``text`` (after an optional mbox line); may be empty."""
+    rest = MBOX_LINE.sub("", text, count=1)
+    m = NOT_HEADER_LINE.search(rest)
+    return rest[: m.start()] if m else rest
+
+
 def is_mail(text: str) -> bool:
-    m = MAIL_HEAD.match(text)
-    if not m:
-        return False
-    head = m.group(1)
-    return bool(MAIL_FROM.search(head) and MAIL_OTHER.search(head))
+    head = mail_head(text)
+    return bool(head and MAIL_FROM.search(head) and MAIL_OTHER.search(head))
 
 
 def detect(data: bytes | None) -> str:

@@ -58,9 +58,11 @@ def detect_mime(data: Column) -> Column:
         .when(local == "html", "application/xhtml+xml")
         .otherwise("application/xml")
     )
-    mail_head = F.regexp_extract(probe, sniff.MAIL_HEAD.pattern, 1)
+    rest = F.regexp_replace(probe, sniff.MBOX_LINE.pattern, "")
+    end = F.regexp_instr(rest, F.lit(sniff.NOT_HEADER_LINE.pattern))
+    mail_head = F.when(end > 0, rest.substr(F.lit(1), end - 1)).otherwise(rest)
     is_mail = (
-        probe.rlike(sniff.MAIL_HEAD.pattern)
+        (F.length(mail_head) > 0)
         & mail_head.rlike(sniff.MAIL_FROM.pattern)
         & mail_head.rlike(sniff.MAIL_OTHER.pattern)
     )
