@@ -1,0 +1,106 @@
+"""A minimal OLE2 compound-file writer for building legacy Office test files (512-byte sectors,
+every stream padded to at least 4096 bytes so it lives in regular sectors)."""
+
+from __future__ import annotations
+
+import struct
+
+END, FREE, FATSECT = 0xFFFFFFFE, 0xFFFFFFFF, 0xFFFFFFFD
+
+
+def compound_file(streams: dict[str, bytes]) -> bytes:
+    ss = 512
+    # streams shorter than the 4096-byte cutoff would belong in the mini stream; pad them instead
+    streams = {n: d.ljust(4096, b"\x00") for n, d in streams.items()}
+    padded = {n: d + b"\x00" * (max(4096, -(-len(d) // ss) * ss) - len(d)) for n, d in streams.items()}
+    n_dir_entries = 1 + len(streams)
+    dir_sectors = -(-n_dir_entries * 128 // ss)
+    data_sectors = sum(len(d) // ss for d in padded.values())
+    n_fat = 1
+    while n_fat * (ss // 4) < n_fat + dir_sectors + data_sectors:
+        n_fat += 1
+    fat = [FATSECT] * n_fat
+    first_dir = len(fat)
+    fat += list(range(first_dir + 1, first_dir + dir_sectors)) + [END]
+    starts = {}
+    body = b""
+    for name, d in padded.items():
+        start = len(fat)
+        count = len(d) // ss
+        starts[name] = start
+        fat += list(range(start + 1, start + count)) + [END]
+        body += d
+    fat += [FREE] * (n_fat * (ss // 4) - len(fat))
+    entries = []
+
+    def entry(name: str, kind: int, start: int, size: int, right: int, child: int) -> bytes:
+        raw = name.encode("utf-16-le") + b"\x00\x00"
+        return (raw.ljust(64, b"\x00") + struct.pack("<HBB", len(raw), kind, 1)
+                + struct.pack("<III", FREE, right, child) + b"\x00" * 36 + struct.pack("<IQ", start, size))
+
+    names = list(streams)
+    entries.append(entry("Root Entry", 5, END, 0, FREE, 1 if names else FREE))
+    for i, name in enumerate(names):
+        nxt = i + 2 if i + 1 < len(names) else FREE
+        entries.append(entry(name, 2, starts[name], len(streams[name]), nxt, FREE))
+    directory = b"".join(entries).ljust(dir_sectors * ss, b"\x00")
+    header = bytearray(512)
+    header[0:8] = b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1"
+    struct.pack_into("<HHHHH", header, 24, 0x3E, 3, 0xFFFE, 9, 6)
+    struct.pack_into("<II", header, 44, n_fat, first_dir)
+    struct.pack_into("<IIIII", header, 56, 4096, END, 0, END, 0)
+    difat = list(range(n_fat)) + [FREE] * (109 - n_fat)
+    struct.pack_into("<109I", header, 76, *difat)
+    fat_bytes = struct.pack(f"<{len(fat)}I", *fat)
+    return bytes(header) + fat_bytes + directory + body
+
+
+def word_document(text: str) -> bytes:
+    encoded = text.encode("cp1252")
+    doc = bytearray(0x800) + encoded
+    struct.pack_into("<H", doc, 0, 0xA5EC)
+    struct.pack_into("<H", doc, 0x0A, 0x0200)
+    struct.pack_into("<I", doc, 0x4C, len(text))
+    plc = struct.pack("<II", 0, len(text)) + struct.pack("<HIH", 0, (0x800 * 2) | 0x40000000, 0)
+    clx = b"\x02" + struct.pack("<I", len(plc)) + plc
+    struct.pack_into("<II", doc, 0x1A2, 0, len(clx))
+    return compound_file({"WordDocument": bytes(doc), "1Table": clx})
+
+
+def powerpoint_document(texts: list[str]) -> bytes:
+    atoms = b""
+    for i, t in enumerate(texts):
+        if i % 2:
+            body = t.encode("utf-16-le")
+            atoms += struct.pack("<HHI", 0, 0x0FA0, len(body)) + body
+        else:
+            body = t.encode("cp1252")
+            atoms += struct.pack("<HHI", 0, 0x0FA8, len(body)) + body
+    container = struct.pack("<HHI", 0x000F, 0x03E8, len(atoms)) + atoms
+    return compound_file({"PowerPoint Document": container})
+
+
+def excel_workbook(sheets: dict[str, list[list[object]]]) -> bytes:
+    def rec(kind: int, body: bytes) -> bytes:
+        return struct.pack("<HH", kind, len(body)) + body
+
+    strings = sorted({v for rows in sheets.values() for row in rows for v in row if isinstance(v, str)})
+    sst_body = struct.pack("<II", len(strings), len(strings))
+    for s in strings:
+        sst_body += struct.pack("<HB", len(s), 1) + s.encode("utf-16-le")
+    glob = rec(0x0809, b"\x00\x06\x05\x00" + b"\x00" * 12)
+    for name in sheets:
+        raw = name.encode("utf-16-le")
+        glob += rec(0x0085, struct.pack("<IBB", 0, 0, 0) + struct.pack("<BB", len(name), 1) + raw)
+    glob += rec(0x00FC, sst_body) + rec(0x000A, b"")
+    out = glob
+    for rows in sheets.values():
+        out += rec(0x0809, b"\x00\x06\x10\x00" + b"\x00" * 12)
+        for r, row in enumerate(rows):
+            for c, v in enumerate(row):
+                if isinstance(v, str):
+                    out += rec(0x00FD, struct.pack("<HHHI", r, c, 0, strings.index(v)))
+                elif v is not None:
+                    out += rec(0x0203, struct.pack("<HHHd", r, c, 0, float(v)))
+        out += rec(0x000A, b"")
+    return compound_file({"Workbook": out})

@@ -296,3 +296,20 @@ def test_inflation_bomb_and_cut_zip():
 )
 def test_detection_rules(data, mime):
     assert sniff.detect(data) == mime
+
+
+# --- legacy Office --------------------------------------------------------------------------------
+
+def test_legacy_office_formats():
+    from tests.cfb_writer import excel_workbook, powerpoint_document, word_document
+    from warcweave.formats import ole
+
+    doc = word_document("Pealkiri\rEsimene lõik\x13 HYPERLINK \"x\" \x14link\x15 lõpp\r\x07")
+    assert sniff.detect(doc) == "application/x-ole-storage"
+    assert ole.legacy_office_text(doc) == ("word", "Pealkiri\nEsimene lõiklink lõpp")
+    ppt = powerpoint_document(["Slaid üks", "Teine rida\rkolmas"])
+    assert ole.legacy_office_text(ppt) == ("powerpoint", "Slaid üks\nTeine rida\nkolmas")
+    xls = excel_workbook({"Leht1": [["nimi", 1.5], [None, "õun", 3]], "Tühi": []})
+    assert ole.legacy_office_text(xls) == ("excel", "Leht1\nnimi\t1.5\nõun\t3\nTühi")
+    with pytest.raises(ValueError):
+        ole.legacy_office_text(b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1" + bytes(600))

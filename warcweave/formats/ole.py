@@ -1,0 +1,339 @@
+"""Text of legacy binary Office files stored in OLE2 compound files.
+
+The compound-file layer follows the sector allocation table (and the mini stream for small
+streams) to read named streams. On top of it:
+
+* Word 97-2003: the main document text through the piece table of the table stream, with field
+  codes dropped and field results kept;
+* PowerPoint 97-2003: the text atoms of the document stream, in stream order;
+* Excel 97-2003 (BIFF8): for each sheet its name, then its rows with cells joined by tabs.
+
+Encrypted or damaged files raise ``ValueError``.
+"""
+
+from __future__ import annotations
+
+import struct
+
+SIGNATURE = b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1"
+END_OF_CHAIN = 0xFFFFFFFE
+FREE = 0xFFFFFFFF
+
+
+class CompoundFile:
+    def __init__(self, data: bytes) -> None:
+        if len(data) < 512 or not data.startswith(SIGNATURE):
+            raise ValueError("not a compound file")
+        self.data = data
+        self.sector_size = 1 << struct.unpack_from("<H", data, 30)[0]
+        self.mini_size = 1 << struct.unpack_from("<H", data, 32)[0]
+        if self.sector_size not in (512, 4096) or self.mini_size != 64:
+            raise ValueError("bad compound file header")
+        n_fat, first_dir = struct.unpack_from("<II", data, 44)
+        self.cutoff, first_minifat, n_minifat, first_difat, n_difat = struct.unpack_from("<IIIII", data, 56)
+        difat = list(struct.unpack_from("<109I", data, 76))
+        sector = first_difat
+        per = self.sector_size // 4 - 1
+        for _ in range(min(n_difat, self.n_sectors())):
+            if sector >= END_OF_CHAIN:
+                break
+            entries = struct.unpack_from(f"<{per + 1}I", self._sector(sector))
+            difat.extend(entries[:per])
+            sector = entries[per]
+        fat_sectors = [s for s in difat if s < END_OF_CHAIN][:n_fat]
+        self.fat = []
+        for s in fat_sectors:
+            self.fat.extend(struct.unpack_from(f"<{self.sector_size // 4}I", self._sector(s)))
+        self.entries = self._directory(first_dir)
+        root = self.entries[0] if self.entries else None
+        if root is None or root[1] != 5:
+            raise ValueError("no root entry")
+        self.mini_stream = self._chain_bytes(root[2], root[3]) if root[3] else b""
+        self.minifat = []
+        if n_minifat and first_minifat < END_OF_CHAIN:
+            raw = self._chain_bytes(first_minifat, None)
+            self.minifat = list(struct.unpack_from(f"<{len(raw) // 4}I", raw))
+
+    def n_sectors(self) -> int:
+        return max(0, len(self.data) // self.sector_size - 1)
+
+    def _sector(self, n: int) -> bytes:
+        start = (n + 1) * self.sector_size
+        if start + self.sector_size > len(self.data) + self.sector_size or start >= len(self.data):
+            raise ValueError("sector outside the file")
+        return self.data[start : start + self.sector_size]
+
+    def _chain(self, start: int, table: list[int]) -> list[int]:
+        out, seen = [], set()
+        s = start
+        while s < END_OF_CHAIN:
+            if s in seen or s >= len(table):
+                raise ValueError("broken sector chain")
+            seen.add(s)
+            out.append(s)
+            s = table[s]
+        return out
+
+    def _chain_bytes(self, start: int, size: int | None) -> bytes:
+        raw = b"".join(self._sector(s) for s in self._chain(start, self.fat))
+        return raw if size is None else raw[:size]
+
+    def _directory(self, first: int) -> list[tuple[str, int, int, int]]:
+        raw = self._chain_bytes(first, None)
+        out = []
+        for off in range(0, len(raw) - 127, 128):
+            name_len, kind = struct.unpack_from("<HB", raw, off + 64)
+            name = raw[off : off + max(0, name_len - 2)].decode("utf-16-le", "replace")
+            start, size = struct.unpack_from("<IQ", raw, off + 116)
+            if self.sector_size == 512:
+                size &= 0xFFFFFFFF
+            out.append((name, kind, start, size))
+        return out
+
+    def names(self) -> set[str]:
+        return {e[0] for e in self.entries if e[1] == 2}
+
+    def stream(self, name: str) -> bytes:
+        for entry_name, kind, start, size in self.entries:
+            if kind == 2 and entry_name == name:
+                if size < self.cutoff:
+                    chain = self._chain(start, self.minifat)
+                    raw = b"".join(
+                        self.mini_stream[s * self.mini_size : (s + 1) * self.mini_size] for s in chain
+                    )
+                    return raw[:size]
+                return self._chain_bytes(start, size)
+        raise ValueError(f"missing stream {name}")
+
+
+def _clean_word(text: str) -> str:
+    out, depth_code = [], []
+    for ch in text:
+        if ch == "\x13":
+            depth_code.append(True)
+        elif ch == "\x14":
+            if depth_code:
+                depth_code[-1] = False
+        elif ch == "\x15":
+            if depth_code:
+                depth_code.pop()
+        elif depth_code and depth_code[-1]:
+            continue
+        elif ch in "\r\x0b\x0c":
+            out.append("\n")
+        elif ch == "\x07":
+            out.append("\n")
+        elif ch == "\t" or ch >= " ":
+            out.append(ch)
+    return "".join(out)
+
+
+def word_text(cf: CompoundFile) -> str:
+    doc = cf.stream("WordDocument")
+    if len(doc) < 0x1AA or struct.unpack_from("<H", doc, 0)[0] != 0xA5EC:
+        raise ValueError("not a Word document stream")
+    flags = struct.unpack_from("<H", doc, 0x0A)[0]
+    if flags & 0x0100:
+        raise ValueError("encrypted Word document")
+    table = cf.stream("1Table" if flags & 0x0200 else "0Table")
+    ccp_text = struct.unpack_from("<I", doc, 0x4C)[0]
+    fc_clx, lcb_clx = struct.unpack_from("<II", doc, 0x1A2)
+    clx = table[fc_clx : fc_clx + lcb_clx]
+    pos = 0
+    while pos < len(clx) and clx[pos] == 0x01:
+        pos += 3 + struct.unpack_from("<H", clx, pos + 1)[0]
+    if pos >= len(clx) or clx[pos] != 0x02:
+        raise ValueError("no piece table")
+    lcb = struct.unpack_from("<I", clx, pos + 1)[0]
+    plc = clx[pos + 5 : pos + 5 + lcb]
+    n = (lcb - 4) // 12
+    cps = struct.unpack_from(f"<{n + 1}I", plc)
+    parts = []
+    for i in range(n):
+        start, end = cps[i], min(cps[i + 1], ccp_text)
+        if end <= start:
+            continue
+        fc_raw = struct.unpack_from("<I", plc, 4 * (n + 1) + 8 * i + 2)[0]
+        count = end - start
+        if fc_raw & 0x40000000:
+            off = (fc_raw & 0x3FFFFFFF) // 2
+            parts.append(doc[off : off + count].decode("cp1252", "replace"))
+        else:
+            off = fc_raw & 0x3FFFFFFF
+            parts.append(doc[off : off + 2 * count].decode("utf-16-le", "replace"))
+    return _clean_word("".join(parts))
+
+
+def powerpoint_text(cf: CompoundFile) -> str:
+    data = cf.stream("PowerPoint Document")
+    out, pos = [], 0
+    while pos + 8 <= len(data):
+        ver_inst, rec_type, rec_len = struct.unpack_from("<HHI", data, pos)
+        if ver_inst & 0x000F == 0x000F:
+            pos += 8  # container: its children follow
+            continue
+        body = data[pos + 8 : pos + 8 + rec_len]
+        if rec_type == 0x0FA0:
+            out.append(body.decode("utf-16-le", "replace"))
+        elif rec_type == 0x0FA8:
+            out.append(body.decode("cp1252", "replace"))
+        pos += 8 + rec_len
+    return "\n".join(t.replace("\r", "\n").replace("\x0b", "\n") for t in out)
+
+
+def _biff_records(data: bytes):
+    pos = 0
+    while pos + 4 <= len(data):
+        rec_type, rec_len = struct.unpack_from("<HH", data, pos)
+        yield rec_type, data[pos + 4 : pos + 4 + rec_len]
+        pos += 4 + rec_len
+
+
+def _read_sst(chunks: list[bytes]) -> list[str]:
+    """Unique strings of an SST record and its CONTINUE records."""
+    strings: list[str] = []
+    ci, pos = 0, 8
+    data = chunks[0]
+    total = struct.unpack_from("<I", data, 4)[0] if len(data) >= 8 else 0
+
+    def need(n):
+        nonlocal ci, pos, data
+        if pos + n > len(data):
+            ci += 1
+            if ci >= len(chunks):
+                raise ValueError("SST cut short")
+            data, pos = chunks[ci], 0
+
+    for _ in range(total):
+        need(3)
+        cch, flags = struct.unpack_from("<HB", data, pos)
+        pos += 3
+        rich = struct.unpack_from("<H", data, pos)[0] if flags & 0x08 else 0
+        pos += 2 if flags & 0x08 else 0
+        ext = struct.unpack_from("<I", data, pos)[0] if flags & 0x04 else 0
+        pos += 4 if flags & 0x04 else 0
+        wide = flags & 0x01
+        chars = []
+        remaining = cch
+        while remaining:
+            avail = (len(data) - pos) // (2 if wide else 1)
+            if avail == 0:
+                ci += 1
+                if ci >= len(chunks):
+                    raise ValueError("SST cut short")
+                data, pos = chunks[ci], 1
+                wide = data[0] & 0x01
+                continue
+            take = min(avail, remaining)
+            raw = data[pos : pos + take * (2 if wide else 1)]
+            chars.append(raw.decode("utf-16-le" if wide else "latin-1"))
+            pos += len(raw)
+            remaining -= take
+        strings.append("".join(chars))
+        skip = 4 * rich + ext
+        while skip:
+            if pos >= len(data):
+                ci += 1
+                if ci >= len(chunks):
+                    break
+                data, pos = chunks[ci], 0
+            step = min(skip, len(data) - pos)
+            pos += step
+            skip -= step
+    return strings
+
+
+def _rk(value: int) -> str:
+    if value & 0x02:
+        number = value >> 2
+        if number & 0x20000000:
+            number -= 0x40000000
+        num = float(number)
+    else:
+        num = struct.unpack("<d", struct.pack("<Q", (value & 0xFFFFFFFC) << 32))[0]
+    if value & 0x01:
+        num /= 100
+    return _number(num)
+
+
+def _number(num: float) -> str:
+    return str(int(num)) if num == int(num) and abs(num) < 1e15 else repr(num)
+
+
+def _short_string(body: bytes, pos: int, cch_size: int = 1) -> str:
+    cch = body[pos] if cch_size == 1 else struct.unpack_from("<H", body, pos)[0]
+    flags = body[pos + cch_size]
+    start = pos + cch_size + 1
+    if flags & 0x01:
+        return body[start : start + 2 * cch].decode("utf-16-le", "replace")
+    return body[start : start + cch].decode("latin-1")
+
+
+def excel_text(cf: CompoundFile) -> str:
+    names = cf.names()
+    data = cf.stream("Workbook" if "Workbook" in names else "Book")
+    sheets: list[str] = []
+    sst: list[str] = []
+    sst_chunks: list[bytes] | None = None
+    cells: list[dict[int, dict[int, str]]] = []
+    current: dict[int, dict[int, str]] | None = None
+    bof_count = 0
+    for rec_type, body in _biff_records(data):
+        if sst_chunks is not None and rec_type != 0x003C:
+            sst = _read_sst(sst_chunks)
+            sst_chunks = None
+        if rec_type == 0x0809:
+            bof_count += 1
+            if bof_count > 1:
+                current = {}
+                cells.append(current)
+        elif rec_type == 0x0085 and len(body) > 8:
+            sheets.append(_short_string(body, 6))
+        elif rec_type == 0x00FC:
+            sst_chunks = [body]
+        elif rec_type == 0x003C and sst_chunks is not None:
+            sst_chunks.append(body)
+        elif rec_type == 0x002F and bof_count == 1:
+            raise ValueError("encrypted workbook")
+        elif current is not None and len(body) >= 6:
+            row, col = struct.unpack_from("<HH", body, 0)
+            value = None
+            if rec_type == 0x00FD and len(body) >= 10:
+                idx = struct.unpack_from("<I", body, 6)[0]
+                value = sst[idx] if idx < len(sst) else None
+            elif rec_type == 0x0203 and len(body) >= 14:
+                value = _number(struct.unpack_from("<d", body, 6)[0])
+            elif rec_type == 0x027E and len(body) >= 10:
+                value = _rk(struct.unpack_from("<I", body, 6)[0])
+            elif rec_type == 0x0204 and len(body) >= 9:
+                value = _short_string(body, 6, cch_size=2)
+            elif rec_type == 0x00BD:
+                last = struct.unpack_from("<H", body, len(body) - 2)[0]
+                for i, c in enumerate(range(col, last + 1)):
+                    rk = struct.unpack_from("<I", body, 4 + 6 * i + 2)[0]
+                    current.setdefault(row, {})[c] = _rk(rk)
+            if value not in (None, ""):
+                current.setdefault(row, {})[col] = value
+    lines = []
+    for i, name in enumerate(sheets):
+        lines.append(name)
+        sheet = cells[i] if i < len(cells) else {}
+        for row in sorted(sheet):
+            lines.append("\t".join(sheet[row][c] for c in sorted(sheet[row])))
+    return "\n".join(lines)
+
+
+def legacy_office_text(data: bytes) -> tuple[str, str]:
+    """``(format, text)`` of a legacy Office file: format is ``word``, ``excel`` or ``powerpoint``."""
+    cf = CompoundFile(data)
+    names = cf.names()
+    if "WordDocument" in names:
+        kind, text = "word", word_text(cf)
+    elif "Workbook" in names or "Book" in names:
+        kind, text = "excel", excel_text(cf)
+    elif "PowerPoint Document" in names:
+        kind, text = "powerpoint", powerpoint_text(cf)
+    else:
+        raise ValueError("compound file without a Word, Excel or PowerPoint stream")
+    lines = [line.strip() for line in text.split("\n")]
+    return kind, "\n".join(line for line in lines if line)

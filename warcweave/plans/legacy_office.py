@@ -1,0 +1,63 @@
+"""Text of legacy binary Word, Excel and PowerPoint files found in document folders and crawls."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType, StructField, StructType
+
+from warcweave.formats.ole import legacy_office_text
+from warcweave.operators.detect import detect_mime
+from warcweave.operators.records import distinct_records, drop_bookkeeping, with_record_fields
+from warcweave.session import ship_package
+from warcweave.tables import read_table
+
+OLE_TYPE = "application/x-ole-storage"
+RESULT = StructType(
+    [
+        StructField("format", StringType()),
+        StructField("content", StringType()),
+        StructField("status", StringType()),
+        StructField("error", StringType()),
+    ]
+)
+
+
+def _one(data) -> tuple:
+    if data is None:
+        return (None, None, None, None)
+    try:
+        kind, text = legacy_office_text(bytes(data))
+        return (kind, text, "ok", None)
+    except Exception as exc:  # a damaged file becomes a row
+        return (None, "", "parse_error", f"{type(exc).__name__}: {exc}")
+
+
+def _run(data: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_one(d) for d in data], columns=["format", "content", "status", "error"])
+
+
+def legacy_office_udf(data: Column) -> Column:
+    ship_package()
+    return pandas_udf(_run, RESULT)(data)
+
+
+def extract_legacy_office_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy Office text of document files and of non-bookkeeping captures.
+
+    Rows: source (``file`` or ``capture``), path (file path or archive path), record_offset (NULL
+    for files), format (``word``, ``excel``, ``powerpoint`` or NULL), content, status (``ok`` or
+    ``parse_error``) and error.
+    """
+    files = read_table(spark, tables_dir, "doc_files")
+    files = files.where(detect_mime(F.col("content")) == OLE_TYPE).select(
+        F.lit("file").alias("source"), "path", F.lit(None).cast("long").alias("record_offset"),
+        legacy_office_udf(F.col("content")).alias("r"),
+    )
+    recs = drop_bookkeeping(with_record_fields(read_table(spark, tables_dir, "warc_records")))
+    recs = recs.where(detect_mime(F.col("payload")) == OLE_TYPE)
+    recs = distinct_records(recs.select("archive_path", "record_offset", legacy_office_udf(F.col("payload")).alias("r")))
+    recs = recs.select(F.lit("capture").alias("source"), F.col("archive_path").alias("path"), "record_offset", "r")
+    return files.unionByName(recs).select("source", "path", "record_offset", "r.format", "r.content", "r.status", "r.error")
