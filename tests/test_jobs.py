@@ -99,3 +99,19 @@ def test_command_line_requires_both_paths():
         main(["crawl"])
     with pytest.raises(ValueError):
         main(["folder", "only-input"])
+
+
+def test_sequence_files_write_empty_routes(spark, tmp_path):
+    # a made-up crawl holding a single HTML page, so two routes are empty
+    page = b"HTTP/1.1 200 OK\r\n\r\n<html><body>x</body></html>"
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "one.warc").write_bytes(record(
+        [("WARC-Type", "response"), ("WARC-Target-URI", "http://ex.example/"), ("WARC-Date", "2015-02-14T09:09:21Z"),
+         ("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(page)))], page))
+    out = str(tmp_path / "run-")
+    rows = jobs.crawl_to_sequence_files(spark, str(folder), out, run_stamp=7)
+    assert [r.route for r in rows.collect()] == ["html"]
+    for route in ("html", "plaintext", "others"):
+        assert os.path.isdir(f"{out}7/{route}")
+    assert jobs.read_sequence_files(spark, f"{out}7/others").count() == 0
