@@ -68,7 +68,9 @@ def test_late_quarantine_uses_earlier_steps_only(spark, tmp_path):
     q.stop()
     late = streams.read_batches(spark, str(tmp_path / "late")).collect()
     assert [(r.archive_path, r.record_index) for r in late] == [("a2.warc.gz", 1)]
-    assert streams.read_batches(spark, str(tmp_path / "main")).count() == 3
+    main = streams.read_batches(spark, str(tmp_path / "main"))
+    assert main.count() == 3
+    assert {"headers", "block", "warc_version", "record_index"} <= set(main.columns)
 
 
 def test_resume_skips_committed_archives(spark, tmp_path):

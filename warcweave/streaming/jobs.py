@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from warcweave.functions.dates import capture_time
+from warcweave.functions.headers import header_value
 from warcweave.operators.failures import is_failed
 from warcweave.plans.jobs import TABLE_COLUMNS, crawl_captures, folder_rows
 from warcweave.sources.readers import register_sources
@@ -115,21 +117,12 @@ def start_late_quarantine(
     batches the maximum so far is kept in a small table per batch id beside the checkpoint.
     """
     register_sources(spark)
-    from warcweave.functions.dates import capture_time
-    from warcweave.functions.headers import header_value
-
     raw = spark.readStream.format("warc").option("includeFileTime", "true").load(landing_dir)
-    rows = raw.select(
-        "archive_path",
-        "record_index",
-        "archive_modification_time",
-        capture_time(header_value(F.col("headers"), "WARC-Date")).alias("capture_time"),
-    )
+    record_columns = [c for c in raw.columns if c != "archive_modification_time"]
+    rows = raw.withColumn("capture_time", capture_time(header_value(F.col("headers"), "WARC-Date")))
     state_dir = f"{checkpoint_dir}/event_time_max"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
         session = batch.sparkSession
         try:
             prior = session.read.parquet(state_dir).where(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0]
@@ -137,18 +130,20 @@ def start_late_quarantine(
             prior = None
         batch = batch.persist()
         steps = batch.groupBy("archive_path", "archive_modification_time").agg(F.max("capture_time").alias("step_max"))
+        # one row per archive of the batch, so ordering them in a single window is cheap
         order = Window.orderBy("archive_modification_time", "archive_path").rowsBetween(Window.unboundedPreceding, -1)
         earlier = F.max("step_max").over(order)
         if prior is not None:
             earlier = F.greatest(earlier, F.lit(prior))
         steps = steps.withColumn("watermark", earlier - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
         marked = batch.join(steps.select("archive_path", "watermark"), "archive_path")
-        late = marked.where(F.col("capture_time").isNotNull() & (F.col("capture_time") < F.col("watermark")))
+        late = marked.where(F.coalesce(F.col("capture_time") < F.col("watermark"), F.lit(False)))
         late.select("archive_path", "record_index", "capture_time", "watermark").write.mode("overwrite").parquet(
             f"{quarantine_dir}/batch={batch_id:012d}"
         )
-        kept = marked.where(~(F.col("capture_time").isNotNull() & (F.col("capture_time") < F.col("watermark"))) | F.col("watermark").isNull())
-        kept.select("archive_path", "record_index", "capture_time").write.mode("overwrite").parquet(
+        is_late = F.coalesce(F.col("capture_time") < F.col("watermark"), F.lit(False))
+        # records that are not late go on unchanged, with every column the scan gave them
+        marked.where(~is_late).select(*record_columns).write.mode("overwrite").parquet(
             f"{main_dir}/batch={batch_id:012d}"
         )
         new_max = steps.agg(F.max("step_max")).first()[0]
