@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import xml.parsers.expat
-from html import unescape
 from html.parser import HTMLParser
 
 # Elements that start a new line in extracted HTML text.
@@ -215,7 +214,3 @@ def feed_text(data: bytes) -> str:
         # RSS 2.0 nests items in the channel, RSS 1.0 places them beside it, Atom in the feed.
         walk_container(top)
     return tidy_lines("\n".join(lines))
-
-
-def html_entities(text: str) -> str:
-    return unescape(text)

@@ -30,7 +30,7 @@ from warcweave.tables import read_table
 TABLE_KEY = ("archive_path", "record_offset")
 
 
-def _bad_reason(df_cols) -> Column:
+def _bad_reason() -> Column:
     return (
         F.when(F.col("target_uri").isNull(), "bad record: missing WARC-Target-URI")
         .when(F.col("parts.protocol").isNull(), "bad record: unparseable WARC-Target-URI")
@@ -62,7 +62,7 @@ def capture_rows(
     status = F.when(F.col("_bad"), F.lit("bad_record")).otherwise(F.col("ext_status"))
     df = df.withColumn("status", status)
     failed = is_failed(F.col("status"))
-    error = F.when(F.col("_bad"), _bad_reason(df.columns)).when(
+    error = F.when(F.col("_bad"), _bad_reason()).when(
         failed, F.coalesce(F.col("ext_error"), F.lit("extraction failed"))
     )
     df = df.withColumn("error", error)
