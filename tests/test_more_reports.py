@@ -96,7 +96,7 @@ def test_capture_id_collisions_brute_force(spark, sf_dir, recs):
         for i, m in groups.items() if len(m) >= 2
     }
     got = {r.id: (r.n_records, r.n_types, r.n_archives) for r in crawl_reports.capture_id_collisions(spark, sf_dir).collect()}
-    assert got == want
+    assert got == want and got
 
 
 def test_duplicate_payload_groups_brute_force(spark, sf_dir, recs, env):
@@ -112,7 +112,7 @@ def test_duplicate_payload_groups_brute_force(spark, sf_dir, recs, env):
         r.payload_sha1: (r.n_records, r.n_uris, (r.first_archive_path, r.first_record_offset))
         for r in crawl_reports.duplicate_payload_groups(spark, sf_dir).collect()
     }
-    assert got == want
+    assert got == want and got
 
 
 def test_late_records_brute_force(spark, sf_dir, recs):
@@ -208,3 +208,14 @@ def test_rtf_query(spark, sf_dir):
     rows = rtf_plan.extract_rtf_text(spark, sf_dir).collect()
     assert rows and all(r.status == "ok" and r.content for r in rows)
     assert Counter(r.source for r in rows)["file"] >= 1
+
+
+def test_revisit_text_takes_the_originals_text(spark, sf_dir):
+    links = {
+        (r.archive_path, r.record_offset): (r.original_archive_path, r.original_record_offset)
+        for r in crawl_reports.revisit_resolution(spark, sf_dir).collect() if r.original_archive_path is not None
+    }
+    texts = {(r.archive_path, r.record_offset): r.content for r in captures.table_capture_rows(spark, sf_dir).collect()}
+    got = {(r.archive_path, r.record_offset): r.content for r in crawl_reports.revisit_text(spark, sf_dir).collect()}
+    want = {k: texts[v] for k, v in links.items() if v in texts}
+    assert got == want and got

@@ -356,3 +356,25 @@ def route_mime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("route", "mime", "status").agg(
         F.count(F.lit(1)).alias("n_captures"), F.sum(words).cast("long").alias("content_words")
     )
+
+
+def revisit_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each revisit record with the extracted text of the capture it refers to.
+
+    A revisit stores no payload because the page was unchanged; its text is the original's. The
+    originals' extracted rows are joined on the resolved (archive_path, record_offset), with hot
+    originals (popular unchanged pages) salted.
+    """
+    links = revisit_resolution(spark, tables_dir).where(F.col("original_archive_path").isNotNull())
+    texts = table_capture_rows(spark, tables_dir).select(
+        F.struct(F.col("archive_path"), F.col("record_offset")).alias("_orig"),
+        F.col("content_type").alias("original_content_type"),
+        F.col("content"),
+        F.col("status").alias("original_status"),
+    )
+    orig = F.struct(F.col("original_archive_path").alias("archive_path"), F.col("original_record_offset").alias("record_offset"))
+    joined = skew_join(links, texts, orig, "_orig", spread_by=KEY)
+    return joined.select(
+        *KEY, "original_archive_path", "original_record_offset", "original_id",
+        "original_content_type", "content", "original_status",
+    )
