@@ -219,3 +219,13 @@ def test_revisit_text_takes_the_originals_text(spark, sf_dir):
     got = {(r.archive_path, r.record_offset): r.content for r in crawl_reports.revisit_text(spark, sf_dir).collect()}
     want = {k: texts[v] for k, v in links.items() if v in texts}
     assert got == want and got
+
+
+def test_capture_index_written_for_lookups(spark, sf_dir, tmp_path):
+    index = crawl_reports.capture_index(spark, sf_dir)
+    crawl_reports.write_capture_index(index, str(tmp_path / "index"))
+    back = spark.read.parquet(str(tmp_path / "index"))
+    uri = index.where("target_uri is not null").first().target_uri
+    hit = back.where(back.target_uri == uri)
+    assert hit.count() == index.where(index.target_uri == uri).count()
+    assert "PushedFilters: [IsNotNull(target_uri), EqualTo(target_uri" in hit._jdf.queryExecution().executedPlan().toString()

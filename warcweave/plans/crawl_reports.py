@@ -378,3 +378,14 @@ def revisit_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         *KEY, "original_archive_path", "original_record_offset", "original_id",
         "original_content_type", "content", "original_status",
     )
+
+
+def write_capture_index(index: DataFrame, output_path: str, overwrite: bool = False) -> None:
+    """Write a capture index for lookups by URI and time.
+
+    Rows are range-partitioned and sorted on (target_uri, compact_date), so each file and row
+    group covers a narrow URI range and a lookup's filter skips the rest through Parquet min/max
+    statistics. Lookups by archive location filter on archive_path and record_offset.
+    """
+    ordered = index.repartitionByRange("target_uri", "compact_date").sortWithinPartitions("target_uri", "compact_date")
+    ordered.write.mode("overwrite" if overwrite else "errorifexists").parquet(output_path)
