@@ -8,22 +8,18 @@ deduplication shuffles only those narrow values.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType
 
 from warcweave.functions.digests import sha1_base32
 from warcweave.functions.headers import header_value
-from warcweave.functions.text import squeeze_whitespace, word_count
+from warcweave.functions.text import count_occurrences, python_search_fold, search_fold, squeeze_whitespace, word_count
 from warcweave.operators.detect import detect_mime
 from warcweave.operators.failures import is_failed
 from warcweave.operators.joins import skew_join
 from warcweave.operators.records import distinct_records, drop_bookkeeping, with_record_fields
 from warcweave.operators.sampling import sample_per_group
 from warcweave.plans.captures import table_capture_rows
-from warcweave.session import ship_package
 from warcweave.tables import read_table
 
 KEY = ["archive_path", "record_offset"]
@@ -94,30 +90,17 @@ def text_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
-def _normalise_term(term: str) -> str:
-    folded = " ".join(term.casefold().split())
-    if not folded:
-        raise ValueError("the search term needs a non-white-space character")
-    return folded
-
-
 def keyword_search(spark: SparkSession, tables_dir: str, term: str = "ikeepi") -> DataFrame:
-    """Captures whose text contains ``term``, ignoring case (full folding) and white space."""
-    needle = _normalise_term(term)
-    ship_package(spark)
-
-    @pandas_udf(LongType())
-    def hits(content: pd.Series) -> pd.Series:
-        def count(text):
-            if text is None:
-                return 0
-            hay = " ".join(text.casefold().split())
-            return hay.count(needle)
-
-        return content.map(count).astype("int64")
+    """Captures whose text contains ``term``, ignoring case (full folding) and white space.
 
+    Folding and counting are Spark expressions (see ``functions.text.search_fold``), so a search
+    over a whole crawl never leaves the JVM.
+    """
+    needle = python_search_fold(term)
+    if not needle:
+        raise ValueError("the search term needs a non-white-space character")
     rows = table_capture_rows(spark, tables_dir).where(F.col("status") == "ok")
-    found = rows.select(*KEY, "id", "route", hits(F.col("content")).alias("n_hits"))
+    found = rows.select(*KEY, "id", "route", count_occurrences(search_fold(F.col("content")), needle).alias("n_hits"))
     return found.where(F.col("n_hits") > 0)
 
 
