@@ -8,19 +8,20 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space (Java's \s with UNICODE_CHARACTER_CLASS).
-WHITESPACE_RUN = r"(?U)\s+"
+def whitespace_run() -> str:
+    """Regex for a run of white space: the characters Python's ``str.split()`` splits on."""
+    return _fold_tables()[2]
 
 
 def word_count(text: Column) -> Column:
     """Number of white-space-separated words; 0 for empty or blank text and for NULL."""
-    squeezed = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), WHITESPACE_RUN, " "))
+    squeezed = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), whitespace_run(), " "))
     return F.when(squeezed == "", F.lit(0)).otherwise(F.size(F.split(squeezed, " "))).cast("long")
 
 
 def squeeze_whitespace(text: Column) -> Column:
     """Each run of white space replaced by one space, then trimmed."""
-    return F.trim(F.regexp_replace(text, WHITESPACE_RUN, " "))
+    return F.trim(F.regexp_replace(text, whitespace_run(), " "))
 
 
 @functools.lru_cache(maxsize=1)
