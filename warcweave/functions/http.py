@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 
 
+HEADER_SEARCH_BYTES = 64 * 1024
+
+
 def empty_bytes() -> Column:
     return F.lit(bytearray(b""))
 
@@ -29,8 +32,13 @@ def as_text(data: Column) -> Column:
 def http_envelope(block: Column, is_http: Column) -> Column:
     """``struct<http_status:int, http_headers:array<struct<name,value>>, payload:binary>``."""
     block = F.coalesce(block, empty_bytes())
-    text = latin1(block)
-    end = F.instr(text, "\r\n\r\n")
+    # HTTP headers almost always end within the first 64 KiB; look there first and search the
+    # whole block only when the separator is not in that prefix
+    head_end = F.instr(latin1(block.substr(F.lit(1), F.lit(HEADER_SEARCH_BYTES))), "\r\n\r\n")
+    end = F.when(
+        (head_end == 0) & (F.octet_length(block) > HEADER_SEARCH_BYTES - 3),
+        F.instr(latin1(block), "\r\n\r\n"),
+    ).otherwise(head_end)
     head_len = F.when(end > 0, end - 1).otherwise(F.octet_length(block))
     head = as_text(block.substr(F.lit(1), head_len))
     first_line = F.regexp_extract(head, r"^([^\r\n]*)", 1)
