@@ -34,22 +34,41 @@ def is_zip(data: Column) -> Column:
     )
 
 
-def _probe(data: Column) -> Column:
-    """Text for the markup rules: UTF-16 by its mark, else ISO-8859-1 after an optional UTF-8 mark."""
-    n = F.octet_length(data)
+def _probe(data: Column, limit: int | None = None) -> Column:
+    """Text for the markup rules: UTF-16 by its mark, else ISO-8859-1 after an optional UTF-8 mark.
+
+    With ``limit``, only that many leading bytes are decoded.
+    """
+    n = F.octet_length(data) if limit is None else F.lit(limit)
+    part = data if limit is None else data.substr(F.lit(1), F.lit(limit + 3))
     return (
-        F.when(_starts(data, b"\xff\xfe"), F.decode(data.substr(F.lit(3), n), "UTF-16LE"))
-        .when(_starts(data, b"\xfe\xff"), F.decode(data.substr(F.lit(3), n), "UTF-16BE"))
-        .when(_starts(data, b"\xef\xbb\xbf"), F.decode(data.substr(F.lit(4), n), "ISO-8859-1"))
-        .otherwise(F.decode(data, "ISO-8859-1"))
+        F.when(_starts(data, b"\xff\xfe"), F.decode(part.substr(F.lit(3), n), "UTF-16LE"))
+        .when(_starts(data, b"\xfe\xff"), F.decode(part.substr(F.lit(3), n), "UTF-16BE"))
+        .when(_starts(data, b"\xef\xbb\xbf"), F.decode(part.substr(F.lit(4), n), "ISO-8859-1"))
+        .otherwise(F.decode(part.substr(F.lit(1), n), "ISO-8859-1"))
     )
 
 
+# The start-anchored markup rules are first tried on the decoded first 64 KiB. The whole payload is
+# decoded only when that prefix cannot decide: it is blank up to a possibly cut tag, an XML root
+# name does not end inside it, or a mail header block runs to its end.
+PROBE_BYTES = 64 * 1024
+UNDECIDED_START = r"(?s)^\s*.{0,16}$"
+
+
 def detect_mime(data: Column) -> Column:
     """Media type of a binary column by the ordered content rules (see ``formats.sniff.detect``)."""
     ship_package()
-    probe = _probe(data)
-    root = F.regexp_extract(probe, sniff.XML_ROOT.pattern, 1)
+    full = _probe(data)
+    head = _probe(data, PROBE_BYTES)
+    long = F.octet_length(data) > PROBE_BYTES
+    undecided = long & head.rlike(UNDECIDED_START)
+
+    def starts(pattern: str) -> Column:
+        return head.rlike(pattern) | (undecided & full.rlike(pattern))
+
+    head_root = F.regexp_extract(head, sniff.XML_ROOT.pattern + r"(?=[\s/>])", 1)
+    root = F.when(head_root != "", head_root).when(long, F.regexp_extract(full, sniff.XML_ROOT.pattern, 1)).otherwise("")
     local = F.element_at(F.split(root, ":"), -1)
     xml_type = (
         F.when(local == "rss", "application/rss+xml")
@@ -58,9 +77,17 @@ def detect_mime(data: Column) -> Column:
         .when(local == "html", "application/xhtml+xml")
         .otherwise("application/xml")
     )
-    rest = F.regexp_replace(probe, sniff.MBOX_LINE.pattern, "")
-    end = F.regexp_instr(rest, F.lit(sniff.NOT_HEADER_LINE.pattern))
-    mail_head = F.when(end > 0, rest.substr(F.lit(1), end - 1)).otherwise(rest)
+
+    def mail_block(text: Column) -> tuple[Column, Column]:
+        rest = F.regexp_replace(text, sniff.MBOX_LINE.pattern, "")
+        end = F.regexp_instr(rest, F.lit(sniff.NOT_HEADER_LINE.pattern))
+        block = F.when(end > 0, rest.substr(F.lit(1), end - 1)).otherwise(rest)
+        runs_to_end = (end == 0) | (F.instr(rest.substr(end, F.length(rest)), "\n") == 0)
+        return block, runs_to_end
+
+    head_block, head_open = mail_block(head)
+    full_block, _ = mail_block(full)
+    mail_head = F.when(long & head_open, full_block).otherwise(head_block)
     is_mail = (
         (F.length(mail_head) > 0)
         & mail_head.rlike(sniff.MAIL_FROM.pattern)
@@ -74,8 +101,8 @@ def detect_mime(data: Column) -> Column:
     for sig, mime in sniff.SIGNATURES:
         chain = chain.when(_starts(data, sig), mime)
     chain = (
-        chain.when(probe.rlike(sniff.XML_START.pattern), xml_type)
-        .when(probe.rlike("(?i)" + sniff.HTML_START.pattern), "text/html")
+        chain.when(starts(sniff.XML_START.pattern), xml_type)
+        .when(starts("(?i)" + sniff.HTML_START.pattern), "text/html")
         .when(is_mail, "message/rfc822")
         .when(
             _starts(data, b"\xff\xfe") | _starts(data, b"\xfe\xff") | F.is_valid_utf8(data.cast("string")),
