@@ -234,3 +234,19 @@ def test_skew_join_matches_plain_join(spark):
     inner = skew_join(big, lookup, F.col("k"), "key", how="inner", salts=8, hot_rows=50)
     assert salted.rdd.getNumPartitions() >= 1
     assert inner.count() == 400
+
+
+def test_store_merge_written_and_rerun(spark, sf_dir, tmp_path):
+    import datetime as dt
+
+    run = dt.datetime(2015, 4, 1, 12, 0, 0)
+    caps = captures.table_capture_rows(spark, sf_dir)
+    first = store.merge_crawl_into_store(spark, f"{sf_dir}/text_store.parquet", caps, str(tmp_path / "v1"), run)
+    rows1 = sorted(map(tuple, first.collect()), key=str)
+    again = store.merge_crawl_into_store(spark, f"{sf_dir}/text_store.parquet", caps, str(tmp_path / "v1"), run)
+    assert sorted(map(tuple, again.collect()), key=str) == rows1
+    crawled = {r.id for r in store.crawl_picks(caps).collect()}
+    assert all(r[4] == run for r in rows1 if r[0] in crawled)
+    # merging the same crawl into the new version changes nothing but nothing is lost either
+    second = store.merge_crawl_into_store(spark, str(tmp_path / "v1"), caps, str(tmp_path / "v2"), run)
+    assert sorted((r.row_key, r.content) for r in second.collect()) == sorted((r[0], r[2]) for r in rows1)

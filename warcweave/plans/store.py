@@ -100,3 +100,22 @@ r AS (SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY written_at DESC
   count(DISTINCT written_at) OVER (PARTITION BY row_key) AS n_versions FROM s)
 SELECT row_key, content_type, content, route, written_at, n_versions FROM r WHERE rn = 1
 """
+
+
+def merge_crawl_into_store(
+    spark: SparkSession, store_path: str, captures: DataFrame, output_path: str, run_time
+) -> DataFrame:
+    """Write the store's next version: its current view with this crawl's captures merged in.
+
+    Parquet tables are not updated in place, so the merged current view is written as a new table
+    at ``output_path`` and later merges read it as their store. ``run_time`` (a timestamp) stamps
+    the replaced keys, which makes the merge deterministic: a run that failed or stopped is simply
+    run again, its output replaced whole by Spark's commit protocol, and rerunning a finished merge
+    writes the same rows.
+    """
+    if not store_path or not output_path:
+        raise ValueError("store and output paths are required")
+    store = spark.read.parquet(store_path)
+    merged = merge_store(store, crawl_picks(captures), F.lit(run_time).cast("timestamp"))
+    merged.write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
