@@ -33,6 +33,12 @@ def parse_time(value):
     return base + dt.timedelta(microseconds=int((frac + "000000")[:6]) if frac else 0)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_root):
+    """These checks run on the regular tables and on the copy with nulls and repeated rows."""
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
 def recs(spark, sf_dir):
     rows = read_table(spark, sf_dir, "warc_records").dropDuplicates(["archive_path", "record_offset"]).collect()
