@@ -23,6 +23,14 @@ def sf_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+def tables_folder(data_root: str, name: str) -> str:
+    """A table folder below the test data root; tests using one that is absent are skipped."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables in the test data folder")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     from warcweave.session import build_session

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tests.conftest import tables_folder
 from warcweave.formats import rtf
 from warcweave.plans import captures, crawl_reports, folder_reports, records
 from warcweave.plans import rtf as rtf_plan
@@ -36,7 +37,7 @@ def parse_time(value):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def sf_dir(request, data_root):
     """These checks run on the regular tables and on the copy with nulls and repeated rows."""
-    return f"{data_root}/{request.param}"
+    return tables_folder(data_root, request.param)
 
 
 @pytest.fixture(scope="module")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import tables_folder
 from warcweave.formats import sniff
 from warcweave.operators.detect import detect_mime
 from warcweave.operators.records import with_record_fields
@@ -17,7 +18,7 @@ from warcweave.tables import read_table
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def sf_dir(request, data_root):
     """These checks run on the regular tables and on the copy with nulls and repeated rows."""
-    return f"{data_root}/{request.param}"
+    return tables_folder(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
