@@ -44,3 +44,13 @@ def test_binary_scan_keeps_empty_files_and_skips_hidden(spark, tmp_path):
     assert set(rows) == {"/d e/ö/x y.pdf", "/d e/empty.txt"}
     assert rows["/d e/empty.txt"].length == 0 and bytes(rows["/d e/empty.txt"].content) == b""
     assert rows["/d e/empty.txt"].modification_time == dt.datetime(2015, 2, 14, 9, 9, 21)
+
+
+def test_gzip_is_recognised_by_content_not_name(spark, tmp_path):
+    r = record([("WARC-Type", "resource"), ("Content-Length", "3")], b"abc")
+    (tmp_path / "named-plain.warc").write_bytes(gzip.compress(r) + gzip.compress(r))
+    (tmp_path / "named-gzip.warc.gz").write_bytes(r)
+    rows = warc_scan(spark, str(tmp_path)).collect()
+    got = sorted((x.archive_path, x.record_index, bytes(x.block), x.scan_error) for x in rows)
+    assert got == [("named-gzip.warc.gz", 0, b"abc", None), ("named-plain.warc", 0, b"abc", None),
+                   ("named-plain.warc", 1, b"abc", None)]

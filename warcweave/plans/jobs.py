@@ -50,7 +50,8 @@ def crawl_to_sequence_files(
     """Write ``<output><stamp>/{html,plaintext,others}`` SequenceFiles of (Text id, Text content).
 
     The stamp is the run's epoch milliseconds, appended with no separator. An existing output is
-    never overwritten. Returns the rows written, with their routes.
+    never overwritten. Returns the rows written, with their routes; they stay persisted so that
+    the three route writes parse each record once; call ``unpersist()`` on them when done.
     """
     _require(input_path, output_path)
     stamp = int(time.time() * 1000) if run_stamp is None else int(run_stamp)
@@ -105,7 +106,8 @@ def folder_to_text_lines(
 ) -> DataFrame:
     """Write every file as an unescaped ``(path,text)`` text line; failed files read FAILED.
 
-    Returns the rows written. Text never passes through the driver.
+    Returns the rows written (persisted; call ``unpersist()`` when done). Text never passes
+    through the driver.
     """
     _require(input_path, output_path)
     if _exists(spark, output_path):

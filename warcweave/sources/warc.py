@@ -1,8 +1,9 @@
 """WARC archive folders as a Spark data source: ``spark.read.format("warc").load(folder)``.
 
 Each archive file is one input partition and is read as a stream, so no file is ever held whole
-in memory. Files may be plain or gzip-compressed with one member per record (``.gz``). Records are
-framed by their Content-Length, never by searching for ``WARC/``, which can occur in payloads.
+in memory. Files may be plain or gzip-compressed (usually one member per record, ``.warc.gz``);
+gzip is recognised by its magic bytes, not the name. Records are framed by their Content-Length,
+never by searching for ``WARC/``, which can occur in payloads.
 
 Rows: ``archive_path`` (relative to the folder), ``record_index`` (0-based position in its file),
 ``warc_version``, ``headers`` (order and name case kept; folded values unfolded to one space),
@@ -180,10 +181,26 @@ def parse_records(src: ByteSource) -> Iterator[tuple[str, list[tuple[str, str]],
         src.read_line()
 
 
+class _Prefixed:
+    """A stream with some already-read bytes put back in front."""
+
+    def __init__(self, first: bytes, stream) -> None:
+        self.first = first
+        self.stream = stream
+
+    def read(self, n: int) -> bytes:
+        if self.first:
+            out, self.first = self.first[:n], self.first[n:]
+            return out
+        return self.stream.read(n)
+
+
 def read_archive(path: str, relative: str) -> Iterator[tuple]:
-    """Rows of one archive file."""
-    with open_input(path) as stream:
-        gz = GzipMembers(stream) if relative.endswith(".gz") else None
+    """Rows of one archive file; gzip is recognised by its magic bytes, whatever the file name."""
+    with open_input(path) as raw:
+        magic = raw.read(2)
+        stream = _Prefixed(magic, raw)
+        gz = GzipMembers(stream) if magic == b"\x1f\x8b" else None
         chunks = iter(gz) if gz is not None else _plain_chunks(stream)
         src = ByteSource(chunks)
         index = 0
