@@ -17,19 +17,17 @@ ODF_PREFIX = "application/vnd.oasis.opendocument."
 
 XML_TYPES = {"application/xml", "image/svg+xml"}
 FEED_TYPES = {"application/rss+xml", "application/atom+xml"}
-UNSUPPORTED_TYPES = {"application/x-ole-storage", "application/rtf", "application/octet-stream"}
+
+
+# Types with a text extractor (besides the OpenDocument family, matched by prefix).
+SUPPORTED_TYPES = (
+    "text/plain", "text/html", "application/xhtml+xml", "application/pdf", DOCX, XLSX, PPTX, EPUB,
+    *sorted(XML_TYPES), *sorted(FEED_TYPES), *sorted(containers.CONTAINER_TYPES),
+)
 
 
 def is_supported(mime: str) -> bool:
-    if mime in UNSUPPORTED_TYPES or mime.startswith("image/") and mime != "image/svg+xml":
-        return False
-    return (
-        mime in ("text/plain", "text/html", "application/xhtml+xml", "application/pdf", DOCX, XLSX, PPTX, EPUB)
-        or mime in XML_TYPES
-        or mime in FEED_TYPES
-        or mime.startswith(ODF_PREFIX)
-        or mime in containers.CONTAINER_TYPES
-    )
+    return mime in SUPPORTED_TYPES or mime.startswith(ODF_PREFIX)
 
 
 def _text(mime: str, data: bytes, html_markup: bool, budget: containers.Budget) -> tuple[str, str | None]:

@@ -1,7 +1,7 @@
 """Text extraction over a table with a binary column and a detected media type.
 
 Cheap cases stay on the JVM: unsupported types give empty text, and plain text or HTML markup that
-is valid UTF-8 without a byte-order mark (or a non-UTF-8 meta charset) is a cast. Every other row
+is valid UTF-8, has no byte-order mark and (for HTML) declares no other charset is a cast. Every other row
 goes to one Arrow-batched UDF that dispatches by type; rows handled on the JVM send it NULL, so no
 Python work is spent on them. The UDF is marked nondeterministic so the optimizer evaluates it
 exactly once even though several output columns read its result.
@@ -27,12 +27,12 @@ EXTRACT_SCHEMA = StructType(
     ]
 )
 
-UNSUPPORTED = ("application/x-ole-storage", "application/rtf", "application/octet-stream")
 META_CHARSET = r"(?i)<meta[^>]*?charset\s*=\s*[\"']?\s*([A-Za-z0-9._:-]+)"
 
 
 def _make_udf(html_markup: bool, max_inflated: int, max_members: int, max_depth: int):
     ship_package()
+
     def run(mime: pd.Series, data: pd.Series) -> pd.DataFrame:
         rows = []
         for m, d in zip(mime, data):
@@ -48,17 +48,8 @@ def _make_udf(html_markup: bool, max_inflated: int, max_members: int, max_depth:
 
 
 def is_unsupported(mime: Column) -> Column:
-    return (
-        mime.isin(*UNSUPPORTED)
-        | (mime.startswith("image/") & (mime != "image/svg+xml"))
-        | ~(
-            mime.isin("text/plain", "text/html", "application/xhtml+xml", "application/xml",
-                      "image/svg+xml", "application/rss+xml", "application/atom+xml",
-                      "application/pdf", dispatch.DOCX, dispatch.XLSX, dispatch.PPTX, dispatch.EPUB,
-                      *sorted(containers.CONTAINER_TYPES))
-            | mime.startswith(dispatch.ODF_PREFIX)
-        )
-    )
+    """True for types without a text extractor (images, legacy Office, RTF, unknown bytes)."""
+    return ~(mime.isin(*dispatch.SUPPORTED_TYPES) | mime.startswith(dispatch.ODF_PREFIX))
 
 
 def _no_bom(data: Column) -> Column:
