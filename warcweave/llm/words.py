@@ -58,8 +58,8 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 2 << 20) -> Iterator[tuple[int, int, pa.Array]]:
-    """Slices ``(first row, end row, texts)`` of about ``max_bytes``; a longer text gets its own slice."""
+def blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 2 << 20, max_rows: int = 1 << 16) -> Iterator[tuple[int, int, pa.Array]]:
+    """Slices ``(first row, end row, texts)`` of at most about ``max_bytes``; a longer text gets its own slice."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -67,7 +67,7 @@ def blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 2 << 20) -> Itera
     first = 0
     while first < len(texts):
         done = int(ends[first - 1]) if first else 0
-        end = max(first + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
+        end = min(first + max_rows, max(first + 1, int(np.searchsorted(ends, done + max_bytes, side="right"))))
         yield first, end, texts.slice(first, end - first)
         first = end
 
