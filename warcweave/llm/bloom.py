@@ -39,3 +39,14 @@ def may_contain(words: Column, key: Column, n_words: int = 1 << 16) -> Column:
     """Whether the filter may hold the hashed key; false only for keys that it does not hold."""
     bits = key_bits(key)
     return F.coalesce(words.getItem(word_of(key, n_words)).bitwiseAND(bits) == bits, F.lit(False))
+
+
+def without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose id isn't in ``ids``; rows with a null id stay.
+
+    Only rows that the filter can't clear move to the join, so texts that stay are hardly shuffled.
+    """
+    ids = ids.select(F.col(id_col)).distinct()
+    words = filter_words(ids, F.xxhash64(id_col)).scalar()
+    possible = may_contain(words, F.xxhash64(id_col))
+    return docs.where(~possible).unionByName(docs.where(possible).join(ids, id_col, "left_anti").select(docs.columns))

@@ -198,8 +198,8 @@ def _pruned(rule: Rule, rows: DataFrame, holds) -> Rule:
 
 
 def labelled(statistics: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics of the documents that pass the base rules and have a label in ``labels(doc_id, quality)``."""
-    rows = statistics.where(~base_failed()).select(F.col("row.doc_id").alias("doc_id"), *(c for c in statistics.columns if c != "row"))
+    """Statistics of the documents that have a label in ``labels(doc_id, quality)``."""
+    rows = statistics.select(F.col("row.doc_id").alias("doc_id"), *(c for c in statistics.columns if c != "row"))
     return rows.join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id")
 
 
@@ -208,6 +208,6 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     statistics = text_statistics(docs)
     narrow = written(statistics.withColumn("row", F.struct("row.doc_id")), "statistics")
-    rule = rejected(learned_rules(labelled(narrow, spark.read.parquet(f"{sf_dir}/labels.parquet"))))
+    rule = rejected(learned_rules(labelled(narrow.where(~base_failed()), spark.read.parquet(f"{sf_dir}/labels.parquet"))))
     judged = narrow.withColumn("rule", rule).withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
     return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
