@@ -91,7 +91,9 @@ class _Block:
 
     def __init__(self, data: bytes):
         self.docs = pa.ipc.open_stream(data).read_all().combine_chunks()
-        tokens, before, self.text_of = _with_ends(words_of(self.docs.column("text").chunk(0)))
+        parts = [words_of(texts) for _, _, texts in blocks(self.docs.column("text"))]
+        words = Words(*(np.concatenate([getattr(x, name) for x in parts]) for name in ("hashes", "counts")))
+        tokens, before, self.text_of = _with_ends(words)
         self.trains = self.docs.column("trains").to_numpy()[self.text_of]
         self.hashes = _keys(tokens, before)
         self.first = np.append(True, self.text_of[1:] != self.text_of[:-1])
