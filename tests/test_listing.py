@@ -2,12 +2,16 @@
 
 import datetime as dt
 
-from warcweave.sources.listing import Listed, is_hidden, list_files, pack_by_size
+import pytest
+from pyarrow import fs as pafs
+
+from warcweave.sources import listing
+from warcweave.sources.listing import Listed, is_hidden, list_files, open_input, pack_by_size
 
 
 def test_hidden_names():
-    assert is_hidden("_SUCCESS") and is_hidden("a/.tmp/x") and is_hidden("a/_b.txt")
-    assert not is_hidden("a/b.txt") and not is_hidden("a b/ö.pdf")
+    assert is_hidden("_SUCCESS") and is_hidden("a/_b.txt")
+    assert not is_hidden("a/b.txt") and not is_hidden("a b/ö.pdf") and not is_hidden("a/.tmp/x")
 
 
 def test_pack_by_size_keeps_order_and_bounds_groups():
@@ -26,3 +30,32 @@ def test_list_files_recursive_sorted_and_hidden(tmp_path):
     assert [f.relative for f in list_files(str(tmp_path))] == ["a.txt", "b/z.txt"]
     assert [f.relative for f in list_files(str(tmp_path), include_hidden=True)] == [".hidden", "a.txt", "b/z.txt"]
     assert [f.relative for f in list_files("file:" + str(tmp_path))] == ["a.txt", "b/z.txt"]
+
+
+def test_patterns_and_lists(tmp_path):
+    for name in ("a1/x.warc", "a2/x.warc", "b/y.warc", "b/c/Z.warc", "q?/z"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"z")
+
+    def found(*items: str) -> list[str]:
+        return [x.relative for x in list_files(",".join(f"{tmp_path}/{x}" for x in items))]
+
+    assert found("a?") == ["a1/x.warc", "a2/x.warc"]
+    assert found("a[^1]/*", "b") == ["a2/x.warc", "b/c/Z.warc", "b/y.warc"]
+    assert found("{a1,b}/*.warc") == ["a1/x.warc", "b/y.warc"]
+    assert found("a1", "a*", "a1/x.warc") == found("a*")
+    assert found("a1") == ["x.warc"]
+    assert found("*", "?*") == [x.relative for x in list_files(str(tmp_path))]
+    with pytest.raises(FileNotFoundError):
+        found("a1", "nothing*")
+
+
+def test_paths_keep_their_scheme(monkeypatch):
+    """A file system without local paths stands in for a cluster's."""
+    memory = pafs._MockFileSystem()
+    memory.create_dir("bucket/crawl")
+    with memory.open_output_stream("bucket/crawl/a.warc") as out:
+        out.write(b"WARC")
+    monkeypatch.setattr(listing, "open_fs", lambda uri: (memory, uri.split("://")[1]))
+    assert [(x.path, x.relative) for x in list_files("store://bucket/crawl")] == [("store://bucket/crawl/a.warc", "a.warc")]
+    assert open_input("store://bucket/crawl/a.warc").read() == b"WARC"

@@ -1,6 +1,7 @@
-"""Unpacking of zip, tar, gzip, bzip2, xz and mail containers, recursively and within limits.
+"""Unpacking of zip, tar, gzip, bzip2, xz and mail containers, recursively.
 
-Limits guard against inflation bombs and deep nesting. They apply per top-level document:
+Limits can guard against inflation bombs and deep nesting; ``UNLIMITED`` lifts one. They apply per
+top-level document:
 
 * ``max_inflated`` - total uncompressed bytes of all members (default 16 MiB)
 * ``max_members``  - number of members (default 10,000)
@@ -25,6 +26,8 @@ from dataclasses import dataclass
 DEFAULT_MAX_INFLATED = 16 * 1024 * 1024
 DEFAULT_MAX_MEMBERS = 10_000
 DEFAULT_MAX_DEPTH = 8
+UNLIMITED = 1 << 60
+_MOST_AT_ONCE = 1 << 30
 
 CONTAINER_TYPES = {
     "application/zip",
@@ -66,19 +69,31 @@ def is_tar(data: bytes) -> bool:
     return len(data) >= 262 and data[257:262] == b"ustar"
 
 
-def _stream_inflate(decomp, data: bytes, budget: Budget, feed_more) -> bytes:
-    """Run a decompressor with an output bound so a bomb never inflates past the budget."""
+def _inflated(new, data: bytes, budget: Budget, kind: str) -> bytes:
+    """All streams of ``data``, one after another, as the command-line tools join them.
+
+    Output is bounded by the budget, so a bomb never inflates past it. What follows the last stream
+    without being one, such as padding, is ignored.
+    """
     out = bytearray()
-    chunk = decomp.decompress(data, budget.remaining() + 1)
-    out += chunk
-    budget.take(len(chunk))
-    while feed_more(decomp):
-        chunk = decomp.decompress(b"", budget.remaining() + 1)
-        if not chunk:
-            break
-        out += chunk
-        budget.take(len(chunk))
-    return bytes(out)
+    magic = data[:2]
+    while True:
+        stream = new()
+        try:
+            while not stream.eof:
+                chunk = stream.decompress(data, min(budget.remaining() + 1, _MOST_AT_ONCE))
+                out += chunk
+                budget.take(len(chunk))
+                data = getattr(stream, "unconsumed_tail", b"")
+                if not chunk and not data:
+                    break
+        except (zlib.error, lzma.LZMAError, OSError) as exc:
+            raise ValueError(f"bad {kind} stream: {exc}") from exc
+        if not stream.eof:
+            raise ValueError(f"{kind} stream cut short")
+        data = stream.unused_data
+        if not data.startswith(magic):
+            return bytes(out)
 
 
 def _gzip_name(data: bytes) -> str | None:
@@ -93,39 +108,6 @@ def _gzip_name(data: bytes) -> str | None:
     return data[pos:end].decode("latin-1") or None
 
 
-def _gunzip(data: bytes, budget: Budget) -> bytes:
-    d = zlib.decompressobj(wbits=47)
-    try:
-        out = _stream_inflate(d, data, budget, lambda x: bool(x.unconsumed_tail))
-    except zlib.error as exc:
-        raise ValueError(f"bad gzip stream: {exc}") from exc
-    if not d.eof:
-        raise ValueError("gzip stream cut short")
-    return out
-
-
-def _bunzip(data: bytes, budget: Budget) -> bytes:
-    d = bz2.BZ2Decompressor()
-    try:
-        out = _stream_inflate(d, data, budget, lambda x: not x.eof and not x.needs_input)
-    except (OSError, ValueError) as exc:
-        raise ValueError(f"bad bzip2 stream: {exc}") from exc
-    if not d.eof:
-        raise ValueError("bzip2 stream cut short")
-    return out
-
-
-def _unxz(data: bytes, budget: Budget) -> bytes:
-    d = lzma.LZMADecompressor()
-    try:
-        out = _stream_inflate(d, data, budget, lambda x: not x.eof and not x.needs_input)
-    except lzma.LZMAError as exc:
-        raise ValueError(f"bad xz stream: {exc}") from exc
-    if not d.eof:
-        raise ValueError("xz stream cut short")
-    return out
-
-
 def _zip_members(data: bytes, budget: Budget):
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
@@ -137,7 +119,7 @@ def _zip_members(data: bytes, budget: Budget):
         budget.count()
         try:
             with zf.open(info) as fh:
-                body = fh.read(budget.remaining() + 1)
+                body = fh.read(min(budget.remaining() + 1, 1 << 60))
         except (zipfile.BadZipFile, OSError, EOFError, zlib.error, NotImplementedError) as exc:
             raise ValueError(f"unreadable zip member {info.filename}: {exc}") from exc
         budget.take(len(body))
@@ -167,13 +149,13 @@ def members(data: bytes, mime: str, budget: Budget):
         yield from _tar_members(data, budget)
     elif mime == "application/x-gzip":
         budget.count()
-        yield _gzip_name(data), _gunzip(data, budget)
+        yield _gzip_name(data), _inflated(lambda: zlib.decompressobj(wbits=47), data, budget, "gzip")
     elif mime == "application/x-bzip2":
         budget.count()
-        yield None, _bunzip(data, budget)
+        yield None, _inflated(bz2.BZ2Decompressor, data, budget, "bzip2")
     elif mime == "application/x-xz":
         budget.count()
-        yield None, _unxz(data, budget)
+        yield None, _inflated(lzma.LZMADecompressor, data, budget, "xz")
 
 
 def member_type(data: bytes) -> str:

@@ -1,8 +1,9 @@
 """Media-type detection from payload bytes alone.
 
 The ordered rules are Spark expressions over binary prefixes and over the payload read as
-ISO-8859-1 text. Only ZIP payloads leave the JVM: their subtype (OOXML, OpenDocument, EPUB) comes
-from the central directory, read by an Arrow-batched UDF that receives NULL for every other row.
+ISO-8859-1 text. ZIP payloads leave the JVM, since their subtype (OOXML, OpenDocument, EPUB) comes
+from the central directory, and so does UTF-16 text, which Spark refuses to decode where it is
+malformed. An Arrow-batched UDF reads them and receives NULL for every other row.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ def _starts(data: Column, sig: bytes) -> Column:
 
 
 @pandas_udf(StringType())
-def _zip_type(data: pd.Series) -> pd.Series:
-    return data.map(lambda b: None if b is None else sniff.zip_type(bytes(b)))
+def _python_type(data: pd.Series) -> pd.Series:
+    return data.map(lambda b: None if b is None else sniff.detect(bytes(b)))
 
 
 def is_zip(data: Column) -> Column:
@@ -34,23 +35,31 @@ def is_zip(data: Column) -> Column:
     )
 
 
+def _is_utf16(data: Column) -> Column:
+    return F.coalesce(_starts(data, b"\xff\xfe") | _starts(data, b"\xfe\xff"), F.lit(False))
+
+
 def _probe(data: Column) -> Column:
-    """Text for the markup rules: UTF-16 by its mark, else ISO-8859-1 after an optional UTF-8 mark."""
+    """Text for the markup rules: ISO-8859-1 after an optional UTF-8 mark."""
     n = F.octet_length(data)
-    return (
-        F.when(_starts(data, b"\xff\xfe"), F.decode(data.substr(F.lit(3), n), "UTF-16LE"))
-        .when(_starts(data, b"\xfe\xff"), F.decode(data.substr(F.lit(3), n), "UTF-16BE"))
-        .when(_starts(data, b"\xef\xbb\xbf"), F.decode(data.substr(F.lit(4), n), "ISO-8859-1"))
-        .otherwise(F.decode(data, "ISO-8859-1"))
-    )
+    marked = _starts(data, b"\xef\xbb\xbf")
+    return F.decode(F.when(marked, data.substr(F.lit(4), n)).otherwise(data), "ISO-8859-1")
+
+
+def _xml_root(probe: Column) -> Column:
+    """Name of the root element. What may stand before it is removed kind by kind: one pattern over
+    thousands of comments would exhaust the regex stack."""
+    body = F.when(probe.rlike(sniff.XML_START.pattern), probe)
+    for part in (r"<!--[\s\S]*?-->", r"<\?[\s\S]*?\?>", r"<!DOCTYPE[^\[>]*(?:\[[\s\S]*?\][^\[>]*)?>"):
+        body = F.regexp_replace(body, part, "")
+    return F.regexp_extract(body, r"^\s*<([A-Za-z_][^\s/>]*)", 1)
 
 
 def detect_mime(data: Column) -> Column:
     """Media type of a binary column by the ordered content rules (see ``formats.sniff.detect``)."""
     ship_package()
     probe = _probe(data)
-    root = F.regexp_extract(probe, sniff.XML_ROOT.pattern, 1)
-    local = F.element_at(F.split(root, ":"), -1)
+    local = F.element_at(F.split(_xml_root(probe), ":"), -1)
     xml_type = (
         F.when(local == "rss", "application/rss+xml")
         .when(local == "feed", "application/atom+xml")
@@ -69,7 +78,7 @@ def detect_mime(data: Column) -> Column:
     chain = (
         F.when(data.isNull() | (F.octet_length(data) == 0), F.lit(OCTET))
         .when(_starts(data, b"%PDF-"), "application/pdf")
-        .when(is_zip(data), _zip_type(F.when(is_zip(data), data)))
+        .when(is_zip(data) | _is_utf16(data), _python_type(F.when(is_zip(data) | _is_utf16(data), data)))
     )
     for sig, mime in sniff.SIGNATURES:
         chain = chain.when(_starts(data, sig), mime)
@@ -77,10 +86,7 @@ def detect_mime(data: Column) -> Column:
         chain.when(probe.rlike(sniff.XML_START.pattern), xml_type)
         .when(probe.rlike("(?i)" + sniff.HTML_START.pattern), "text/html")
         .when(is_mail, "message/rfc822")
-        .when(
-            _starts(data, b"\xff\xfe") | _starts(data, b"\xfe\xff") | F.is_valid_utf8(data.cast("string")),
-            "text/plain",
-        )
+        .when(F.is_valid_utf8(data.cast("string")), "text/plain")
         .when(~F.decode(data, "ISO-8859-1").rlike(sniff.CONTROL.pattern), "text/plain")
         .otherwise(OCTET)
     )

@@ -79,9 +79,9 @@ def extract_text(
     mime_col: str = "mime",
     skip: Column | None = None,
     html_markup: bool = True,
-    max_inflated: int = containers.DEFAULT_MAX_INFLATED,
-    max_members: int = containers.DEFAULT_MAX_MEMBERS,
-    max_depth: int = containers.DEFAULT_MAX_DEPTH,
+    max_inflated: int = containers.UNLIMITED,
+    max_members: int = containers.UNLIMITED,
+    max_depth: int = containers.UNLIMITED,
 ) -> DataFrame:
     """Add ``content``, ``ext_status``, ``ext_error`` and ``charset`` for every row.
 
@@ -166,16 +166,16 @@ def _members(data, mime, max_inflated, max_members, max_depth):
         for path, index, depth, body, _kind in containers.walk(bytes(data), mime, budget):
             out.append({"member_path": path, "member_index": index, "depth": depth, "payload": body})
     except Exception:
-        pass  # a damaged container or a passed limit keeps the members read so far
+        pass  # a damaged container keeps the members read so far
     return out
 
 
 def container_members_udf(
-    max_inflated: int = containers.DEFAULT_MAX_INFLATED,
-    max_members: int = containers.DEFAULT_MAX_MEMBERS,
-    max_depth: int = containers.DEFAULT_MAX_DEPTH,
+    max_inflated: int = containers.UNLIMITED,
+    max_members: int = containers.UNLIMITED,
+    max_depth: int = containers.UNLIMITED,
 ):
-    """UDF of (payload, mime) giving every member, recursively, within the limits."""
+    """UDF of (payload, mime) giving every member, recursively; limits are off unless given."""
     ship_package()
 
     def run(data: pd.Series, mime: pd.Series) -> pd.Series:
