@@ -38,7 +38,7 @@ def filter_words(keys: DataFrame, key: Column, n_words: int = 1 << 16) -> DataFr
 def may_contain(words: Column, key: Column, n_words: int = 1 << 16) -> Column:
     """Whether the filter may hold the hashed key; false only for keys that it does not hold."""
     bits = key_bits(key)
-    return F.coalesce(words.getItem(word_of(key, n_words)).bitwiseAND(bits) == bits, F.lit(False))
+    return F.coalesce(words[word_of(key, n_words)].bitwiseAND(bits) == bits, F.lit(False))
 
 
 def without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -11,7 +11,7 @@ import re
 import zlib
 from base64 import b64decode
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from warcweave.session import ship_package
 #: The vocabulary's own pattern for the pieces of text that are encoded on their own.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _UNEVEN_SPACE = re.compile(r" (?:\s|\Z)")
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 250_000
 
 
 class _WordCodes(dict):
@@ -33,13 +33,18 @@ class _WordCodes(dict):
 
     def __init__(self, folder: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         super().__init__()
+        self.folder = folder
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.words = tiktoken.Encoding("byte_bpe_50k", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.texts = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+    @cached_property
+    def texts(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.words.encode_ordinary(f" {word}"), "<u4").tobytes()
@@ -166,7 +171,7 @@ def packed(pieces: DataFrame, length: int = 2048, open_bins: int = 4096, pieces_
     return dealt.mapInArrow(run, f"{schema}, sequence_id long, offset long")
 
 
-def packed_sequences(docs: DataFrame, tokenizer_dir: str, length: int = 2048, open_bins: int = 4096, id_col: str = "doc_id") -> DataFrame:
+def packed_sequences(docs: DataFrame, tokenizer_dir: str, length: int = 2048, open_bins: int = 1024, id_col: str = "doc_id") -> DataFrame:
     """The sequences themselves: ``(sequence_id, n_tokens, doc_ids, ids)``, without a shuffle.
 
     Each task packs its own documents and hands a sequence on as soon as it is closed, so it holds at

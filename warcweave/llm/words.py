@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +50,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+_POWERS = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+
+
 def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    if len(_POWERS[base]) < size:
+        factors = np.full(1 << (size - 1).bit_length(), base, np.uint64)
+        factors[0] = 1
+        _POWERS[base] = np.cumprod(factors, dtype=np.uint64)
+    return _POWERS[base][:size]
 
 
 def blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 2 << 20, max_rows: int = 1 << 16) -> Iterator[tuple[int, int, pa.Array]]:
@@ -97,10 +100,9 @@ def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool =
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     codes = _BYTE_CODES.copy()
     codes[65:91] = codes[97:123]
-    size = 1 << max(16, int(len(data) - 1).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(codes[data] * _powers(_BASE, len(data)), out=sums[1:])
+    hashes = mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
     counts = np.diff(np.searchsorted(starts, bounds))
     return Words(hashes, counts)
 
