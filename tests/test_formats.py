@@ -313,3 +313,30 @@ def test_legacy_office_formats():
     assert ole.legacy_office_text(xls) == ("excel", "Leht1\nnimi\t1.5\nõun\t3\nTühi")
     with pytest.raises(ValueError):
         ole.legacy_office_text(b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1" + bytes(600))
+
+
+def _package(**parts: str) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name, xml in parts.items():
+            z.writestr(name, xml)
+    return out.getvalue()
+
+
+def test_docx_text_box_comes_out_once():
+    from warcweave.formats.office import _word_part_text
+
+    box = "<p><r><t>boxed</t></r></p>"
+    xml = f"<document><p><r><AlternateContent><Choice>{box}</Choice><Fallback>{box}</Fallback></AlternateContent></r></p></document>"
+    assert _word_part_text(xml.encode()).split() == ["boxed"]
+
+
+def test_xlsx_phonetic_guides_are_left_out():
+    from warcweave.formats.office import xlsx_text
+
+    data = _package(**{
+        "xl/workbook.xml": '<workbook><sheets><sheet name="S"/></sheets></workbook>',
+        "xl/sharedStrings.xml": "<sst><si><r><t>word</t></r><r><t>s</t></r><rPh><t>guide</t></rPh></si></sst>",
+        "xl/worksheets/sheet1.xml": '<worksheet><sheetData><row><c t="s"><v>0</v></c></row></sheetData></worksheet>',
+    })
+    assert xlsx_text(data).split() == ["S", "words"]

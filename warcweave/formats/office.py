@@ -50,7 +50,7 @@ def _word_part_text(xml: bytes) -> str:
                 out.append("\t")
             elif c.tag in ("br", "cr"):
                 out.append("\n")
-            elif c.tag in ("delText", "instrText"):
+            elif c.tag in ("delText", "instrText", "Fallback"):  # a fallback repeats its text box
                 continue
             else:
                 walk(c)
@@ -91,7 +91,8 @@ def xlsx_text(data: bytes) -> str:
     shared: list[str] = []
     if "xl/sharedStrings.xml" in zf.namelist():
         for si in parse_tree(_read(zf, "xl/sharedStrings.xml")).iter("si"):
-            shared.append("".join(node_text(t) for t in si.iter("t")))
+            runs = [x for c in si.children if not isinstance(c, str) for x in (c.children if c.tag == "r" else [c])]
+            shared.append("".join(node_text(t) for t in runs if not isinstance(t, str) and t.tag == "t"))
     lines: list[str] = []
     for i, sheet in enumerate(workbook.iter("sheet"), start=1):
         lines.append(sheet.attrs.get("name", ""))

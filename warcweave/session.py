@@ -32,10 +32,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that must cut lineage or stage intermediate files write below it. Only when the session
-    names none (as in a local test run) is a fresh local folder created and registered.
+    runs locally and names none (as in a test) is a fresh local folder created and registered; on a
+    cluster a missing setting is an error, since executors don't share local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="warcweave-checkpoint-")
         sc.setCheckpointDir(current)
