@@ -54,3 +54,40 @@ def test_gzip_is_recognised_by_content_not_name(spark, tmp_path):
     got = sorted((x.archive_path, x.record_index, bytes(x.block), x.scan_error) for x in rows)
     assert got == [("named-gzip.warc.gz", 0, b"abc", None), ("named-plain.warc", 0, b"abc", None),
                    ("named-plain.warc", 1, b"abc", None)]
+
+
+def _resource(n: int, claimed: int | None = None) -> bytes:
+    block = f"record {n}".encode() * 50
+    return record([("WARC-Type", "resource"), ("Content-Length", str(claimed or len(block)))], block)
+
+
+def test_damaged_records_cost_no_others(spark, tmp_path):
+    # made-up damage: a block claimed too long or too short, and gzip members broken or cut off
+    good = [_resource(n) for n in range(6)]
+    claims = [10**12, 3000, 20]
+    for claimed in claims:
+        damaged = [*good[:2], _resource(2, claimed), *good[3:]]
+        (tmp_path / f"plain-{claimed}.warc").write_bytes(b"".join(damaged))
+        (tmp_path / f"members-{claimed}.warc.gz").write_bytes(b"".join(map(gzip.compress, damaged)))
+        (tmp_path / f"whole-{claimed}.warc.gz").write_bytes(gzip.compress(b"".join(damaged)))
+    members = [gzip.compress(r) for r in good]
+    half = len(members[2]) // 2
+    broken = members[2][:half] + bytes(len(members[2]) - half)
+    (tmp_path / "broken.warc.gz").write_bytes(b"".join([*members[:2], broken, *members[3:]]))
+    (tmp_path / "checksum.warc.gz").write_bytes(b"".join([*members[:2], members[2][:-8] + b"\1" * 8, *members[3:]]))
+    rows = warc_scan(spark, str(tmp_path)).collect()
+    for name in {r.archive_path for r in rows}:
+        found = {r.record_index: r for r in rows if r.archive_path == name}
+        assert sorted(found) == list(range(6)), name
+        assert [n for n in found if found[n].scan_error] == [2], name
+        assert all(bytes(found[n].block) == f"record {n}".encode() * 50 for n in found if n != 2), name
+    assert len({r.archive_path for r in rows}) == 3 * len(claims) + 2
+
+
+def test_records_across_gzip_members_and_zero_padding(spark, tmp_path):
+    data = b"".join(_resource(n) for n in range(4))
+    parts = [gzip.compress(data[i : i + 100]) for i in range(0, len(data), 100)]
+    (tmp_path / "blocks.warc.gz").write_bytes(b"".join(parts) + bytes(512))
+    rows = warc_scan(spark, str(tmp_path)).orderBy("record_index").collect()
+    assert [bytes(r.block) for r in rows] == [f"record {n}".encode() * 50 for n in range(4)]
+    assert not any(r.scan_error for r in rows)

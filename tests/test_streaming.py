@@ -86,3 +86,16 @@ def test_resume_skips_committed_archives(spark, tmp_path):
     assert _rows(done, COLS) == _rows(want, COLS)
     again = resume.resume_crawl_to_route_table(spark, str(src), table)
     assert _rows(again, COLS) == _rows(want, COLS)
+
+
+def test_streams_take_files_that_land_with_older_times(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for n, when in [(1, 3_000_000), (2, 2_000_000), (3, 1_000_000)]:
+        _land(landing, f"{n}.warc.gz", _archive(n, n), when)
+        for start, name in [(streams.start_crawl_stream, "crawl"), (streams.start_folder_stream, "folder")]:
+            q = start(spark, str(landing), str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"))
+            q.processAllAvailable()
+            q.stop()
+    assert spark.read.parquet(str(tmp_path / "crawl")).count() == 6
+    assert spark.read.parquet(str(tmp_path / "folder")).count() == 3

@@ -32,7 +32,7 @@ def _require(*paths: str | None) -> None:
             raise ValueError("input and output paths are required")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -56,7 +56,7 @@ def crawl_to_sequence_files(
     _require(input_path, output_path)
     stamp = int(time.time() * 1000) if run_stamp is None else int(run_stamp)
     out = f"{output_path}{stamp}"
-    if _exists(spark, out):
+    if path_exists(spark, out):
         raise FileExistsError(out)
     rows = crawl_captures(warc_scan(spark, input_path)).select(
         "archive_path", "record_index", "id", "content_type", "content", "route", "status"
@@ -91,7 +91,7 @@ def crawl_to_route_table(spark: SparkSession, input_path: str, output_path: str,
     """Archive folder to one Parquet table of capture text partitioned by route; returns the
     table read back."""
     _require(input_path, output_path)
-    if not overwrite and _exists(spark, output_path):
+    if not overwrite and path_exists(spark, output_path):
         raise FileExistsError(output_path)
     write_route_table(crawl_captures(warc_scan(spark, input_path)), output_path, overwrite)
     return spark.read.parquet(output_path).select(*TABLE_COLUMNS)
@@ -110,7 +110,7 @@ def folder_to_text_lines(
     through the driver.
     """
     _require(input_path, output_path)
-    if _exists(spark, output_path):
+    if path_exists(spark, output_path):
         raise FileExistsError(output_path)
     rows = sentinel_text(file_text(binary_scan(spark, input_path), max_chars)).persist(StorageLevel.MEMORY_AND_DISK)
     line = F.concat(F.lit("("), F.col("path"), F.lit(","), F.coalesce(F.col("text"), F.lit("")), F.lit(")"))
@@ -124,7 +124,7 @@ def folder_to_text_table(
 ) -> DataFrame:
     """Document folder to a Parquet table of path, mime, text, status and error."""
     _require(input_path, output_path)
-    if not overwrite and _exists(spark, output_path):
+    if not overwrite and path_exists(spark, output_path):
         raise FileExistsError(output_path)
     rows = folder_rows(binary_scan(spark, input_path), max_chars)
     rows.write.mode("overwrite" if overwrite else "errorifexists").parquet(output_path)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from warcweave.sources.arrivals import ArrivalsReader
 from warcweave.sources.listing import Listed, list_files, open_input, pack_by_size
 
 SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
@@ -31,6 +32,13 @@ def _row(path: str, relative: str, mtime_iso: str) -> tuple:
     return ("/" + relative, mtime, len(content), content)
 
 
+def _rows(partition: FilesPartition | None):
+    if partition is None:  # Spark asks for one empty partition when there are none
+        return
+    for path, relative, mtime in partition.files:
+        yield _row(path, relative, mtime)
+
+
 def _partitions(files: list[Listed]) -> list[FilesPartition]:
     return [
         FilesPartition([(f.path, f.relative, f.mtime.isoformat()) for f in group])
@@ -48,50 +56,17 @@ class FolderReader(DataSourceReader):
         return _partitions(list_files(self.root))
 
     def read(self, partition: FilesPartition):
-        if partition is None:  # Spark asks for one empty partition when there are none
-            return
-        for path, relative, mtime in partition.files:
-            yield _row(path, relative, mtime)
-
-
-class FolderStreamReader(DataSourceStreamReader):
-    """New files of a watched folder in (modification time, path) order; the offset is the key of
-    the last file taken, so restarts from a checkpoint neither skip nor repeat files."""
-
-    def __init__(self, options: dict) -> None:
-        self.root = options.get("path") or ""
-        if not self.root:
-            raise ValueError("a document folder path is required")
+        yield from _rows(partition)
 
-    @staticmethod
-    def _key(f: Listed) -> list:
-        return [f.mtime.isoformat(), f.relative]
 
-    def _pending(self, after) -> list[Listed]:
-        files = sorted(list_files(self.root), key=self._key)
-        return [f for f in files if after is None or self._key(f) > list(after)]
+class FolderStreamReader(ArrivalsReader):
+    """Documents as they arrive in a watched folder."""
 
-    def initialOffset(self) -> dict:
-        return {"last": None}
-
-    def latestOffset(self) -> dict:
-        files = self._pending(None)
-        return {"last": self._key(files[-1]) if files else None}
-
-    def partitions(self, start: dict, end: dict):
-        lo, hi = start.get("last"), end.get("last")
-        if hi is None:
-            return []
-        return _partitions([f for f in self._pending(lo) if self._key(f) <= list(hi)])
+    def split(self, files: list[Listed]) -> list[FilesPartition]:
+        return _partitions(files)
 
     def read(self, partition: FilesPartition):
-        if partition is None:  # Spark asks for one empty partition when there are none
-            return
-        for path, relative, mtime in partition.files:
-            yield _row(path, relative, mtime)
-
-    def commit(self, end: dict) -> None:
-        return None
+        yield from _rows(partition)
 
 
 class FolderDataSource(DataSource):

@@ -118,8 +118,9 @@ def _listed(root: str, pattern: re.Pattern[str] | None, include_hidden: bool) ->
 
 
 def open_input(path: str):
+    """The file at ``path``, to read from any place in it."""
     filesystem, p = open_fs(path)
-    return filesystem.open_input_stream(p, compression=None)
+    return filesystem.open_input_file(p)
 
 
 def pack_by_size(files: list[Listed], target_bytes: int) -> list[list[Listed]]:

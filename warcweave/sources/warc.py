@@ -7,18 +7,23 @@ never by searching for ``WARC/``, which can occur in payloads.
 
 Rows: ``archive_path`` (relative to the folder), ``record_index`` (0-based position in its file),
 ``warc_version``, ``headers`` (order and name case kept; folded values unfolded to one space),
-``block`` and ``scan_error``. A record cut short by the end of its file gives a row with the bytes
-present and a non-NULL ``scan_error``; a framing error ends the file after the rows before it.
+``block`` and ``scan_error``. A damaged record gives a row with the bytes that could be read and a
+non-NULL ``scan_error``, and reading goes on at the next record: in gzip files at the next member
+that begins with one, elsewhere at the next version line with WARC headers behind a blank line. Blocks
+over 1 GiB, too large for a binary value with its copies, count as damaged too.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import zlib
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+import pyarrow as pa
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from warcweave.sources.arrivals import ArrivalsReader
 from warcweave.sources.listing import Listed, list_files, open_input
 
 SCHEMA = (
@@ -27,98 +32,166 @@ SCHEMA = (
 )
 # With option includeFileTime=true each row also carries its archive's modification time.
 FILE_TIME_FIELD = ", archive_modification_time timestamp"
+ARROW_SCHEMA = pa.schema([
+    ("archive_path", pa.string()),
+    ("record_index", pa.int64()),
+    ("warc_version", pa.string()),
+    ("headers", pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))),
+    ("block", pa.binary()),
+    ("scan_error", pa.string()),
+])
+CHUNK = 1 << 20
+BATCH_BYTES = 16 << 20
+BATCH_ROWS = 2000
+LARGEST_BLOCK = 1 << 30
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_NEXT_RECORD = re.compile(rb"\r?\n\r?\n(?=WARC/\d+\.\d+\r?\n(?:[^\r\n]+\r?\n)*?WARC-Type:)", re.I)
+_LONGEST_HEADER = 1 << 16
 
 
 def _with_time(options: dict) -> bool:
     return str(options.get("includeFileTime", "false")).lower() == "true"
-CHUNK = 1 << 20
-_FOLD = re.compile(r"\r?\n[ \t]+")
+
+
+def _plain_pieces(file) -> Iterator[bytes]:
+    while chunk := file.read(CHUNK):
+        yield chunk
+
+
+def _next_member(file, start: int) -> int | None:
+    """Place of the first gzip member from ``start`` on that begins with a record."""
+    while True:
+        file.seek(start)
+        chunk = file.read(CHUNK)
+        found = chunk.find(b"\x1f\x8b\x08")
+        if found < 0:
+            if len(chunk) < 3:
+                return None
+            start += len(chunk) - 2
+            continue
+        start += found
+        file.seek(start)
+        try:
+            if zlib.decompressobj(wbits=31).decompress(file.read(_LONGEST_HEADER), 5) == b"WARC/":
+                return start
+        except zlib.error:
+            pass
+        start += 1
+
+
+def _gzip_pieces(file) -> Iterator[bytes | str | None]:
+    """Decompressed data of all gzip members, with None before a member that begins with a record and
+    a message after one that is damaged."""
+    start, raw = 0, b""
+    while True:
+        member, used, first = zlib.decompressobj(wbits=31), 0, True
+        try:
+            while not member.eof:
+                raw = raw or file.read(CHUNK)
+                if not used:  # files may be padded with zero bytes
+                    start += len(raw) - len(raw.lstrip(b"\0"))
+                    padded, raw = bool(raw), raw.lstrip(b"\0")
+                    if padded and not raw:
+                        continue
+                if not raw:
+                    if used:
+                        yield member.flush()
+                        yield "gzip member cut short"
+                    return
+                data = member.decompress(raw, BATCH_BYTES)
+                left = member.unused_data if member.eof else member.unconsumed_tail
+                used += len(raw) - len(left)
+                raw = left
+                if first and data:
+                    first = False
+                    if data.startswith(b"WARC/"):
+                        yield None
+                if data:
+                    yield data
+            start += used
+        except zlib.error as exc:
+            if first:  # nothing of it could be read, so the damage isn't the record's in front
+                yield None
+            yield f"damaged gzip member: {exc}"
+            following = _next_member(file, start + 1)
+            if following is None:
+                return
+            start, raw = following, b""
+            file.seek(start)
 
 
 class ByteSource:
-    """Buffered reads over a stream of byte chunks, with a flag for a cut-short gzip member."""
+    """Buffered reads over the pieces of a file, part by part.
 
-    def __init__(self, chunks: Iterator[bytes]) -> None:
-        self.chunks = chunks
+    A part ends where a gzip member begins with a record, and after damage, which ``damage`` then
+    describes. Reads stop at the end of a part until ``next_part`` is called.
+    """
+
+    def __init__(self, pieces: Iterator[bytes | str | None]) -> None:
+        self.pieces = pieces
         self.buf = bytearray()
         self.pos = 0
-        self.done = False
+        self.part_done = self.file_done = False
+        self.damage: str | None = None
 
     def _fill(self) -> bool:
-        if self.done:
+        if self.part_done:
             return False
-        try:
-            chunk = next(self.chunks)
-        except StopIteration:
-            self.done = True
+        piece = next(self.pieces, self)
+        if not isinstance(piece, bytes):
+            self.part_done = True
+            self.file_done = piece is self
+            self.damage = piece if isinstance(piece, str) else None
             return False
         if self.pos:
             del self.buf[: self.pos]
             self.pos = 0
-        self.buf += chunk
+        self.buf += piece
         return True
 
+    def next_part(self) -> bool:
+        """Go on with the next part, if the file has one."""
+        self.part_done, self.damage = self.file_done, None
+        return not self.file_done
+
     def read_line(self) -> bytes | None:
         """Next line including its line end, or what is left at the end (None when nothing is)."""
+        searched = 0
         while True:
-            end = self.buf.find(b"\n", self.pos)
+            end = self.buf.find(b"\n", self.pos + searched)
             if end >= 0:
-                line = bytes(self.buf[self.pos : end + 1])
-                self.pos = end + 1
-                return line
+                return self.take(end + 1 - self.pos)
+            searched = len(self.buf) - self.pos
             if not self._fill():
-                if self.pos < len(self.buf):
-                    line = bytes(self.buf[self.pos :])
-                    self.pos = len(self.buf)
-                    return line
-                return None
+                return self.take(searched) or None
 
-    def read(self, n: int) -> bytes:
-        """Up to ``n`` bytes; fewer only at the end of the stream."""
+    def available(self, n: int) -> int:
+        """How many unread bytes are held after trying to have ``n``."""
         while len(self.buf) - self.pos < n and self._fill():
             pass
-        out = bytes(self.buf[self.pos : self.pos + n])
+        return len(self.buf) - self.pos
+
+    def take(self, n: int) -> bytes:
+        with memoryview(self.buf) as view:
+            out = bytes(view[self.pos : self.pos + n])
         self.pos += len(out)
         return out
 
-
-def _plain_chunks(stream) -> Iterator[bytes]:
-    while True:
-        chunk = stream.read(CHUNK)
-        if not chunk:
-            return
-        yield chunk
-
-
-class GzipMembers:
-    """Decompressed bytes of consecutive gzip members; ``truncated`` is set when the last member
-    ends before its end-of-stream marker."""
-
-    def __init__(self, stream) -> None:
-        self.stream = stream
-        self.truncated = False
-
-    def __iter__(self) -> Iterator[bytes]:
-        d = zlib.decompressobj(wbits=31)
-        started = False
-        for raw in _plain_chunks(self.stream):
-            data = raw
-            while data:
-                started = True
-                out = d.decompress(data)
-                if out:
-                    yield out
-                if d.eof:
-                    data = d.unused_data
-                    d = zlib.decompressobj(wbits=31)
-                    started = bool(data)
-                else:
-                    data = b""
-        if started and not d.eof:
-            tail = d.flush()
-            if tail:
-                yield tail
-            self.truncated = True
+    def take_to_next_record(self) -> bytes:
+        """Skip to the next record of this part; returns what was in front of it, without the blank lines
+        that close a record, or nothing if that was more than the largest block."""
+        searched, dropped = 0, False
+        while not (found := _NEXT_RECORD.search(self.buf, self.pos + searched)):
+            searched = max(0, len(self.buf) - self.pos - _LONGEST_HEADER)
+            if searched > LARGEST_BLOCK:
+                self.pos += searched
+                searched, dropped = 0, True
+            if not self._fill():
+                out = self.take(len(self.buf) - self.pos)
+                return b"" if dropped else out.removesuffix(b"\r\n\r\n")
+        out = self.take(found.start() - self.pos)
+        self.pos = found.end()
+        return b"" if dropped else out
 
 
 def _decode(raw: bytes) -> str:
@@ -128,114 +201,105 @@ def _decode(raw: bytes) -> str:
         return raw.decode("latin-1")
 
 
-def parse_records(src: ByteSource) -> Iterator[tuple[str, list[tuple[str, str]], bytes, str | None]]:
+Record = tuple[str | None, list[tuple[str, str]], bytes, str | None]
+
+
+def _read_headers(src: ByteSource) -> tuple[list[tuple[str, str]], bool]:
+    """Headers up to the blank line, and whether there was one."""
+    lines: list[str] = []
+    while (raw := src.read_line()) is not None and raw not in (b"\r\n", b"\n"):
+        text = _decode(raw).rstrip("\r\n")
+        if text[:1] in (" ", "\t") and lines:
+            lines[-1] += "\r\n" + text
+        else:
+            lines.append(text)
+    pairs = (text.partition(":") for text in lines)
+    return [(name, _FOLD.sub(" ", value.lstrip(" \t"))) for name, sep, value in pairs if sep], raw is not None
+
+
+def _read_record(src: ByteSource, first_line: bytes) -> Record:
+    version = _decode(first_line).rstrip("\r\n")
+    if not version.startswith("WARC/"):
+        src.take_to_next_record()
+        return version, [], b"", src.damage or "framing error: expected a WARC version line"
+    headers, complete = _read_headers(src)
+    if not complete:
+        return version, headers, b"", src.damage or "record cut short in its header block"
+    length = next((v.strip() for n, v in headers if n.lower() == "content-length"), "")
+    if not re.fullmatch("[0-9]+", length):
+        src.take_to_next_record()
+        return version, headers, b"", "framing error: missing or invalid Content-Length"
+    n = int(length)
+    if n > LARGEST_BLOCK or src.available(n + 9) < n:
+        block = src.take_to_next_record()
+        return version, headers, block, f"record cut short: {len(block)} of {n} block bytes"
+    block = src.take(n)
+    behind = bytes(src.buf[src.pos : src.pos + 9])
+    if src.damage:
+        src.take_to_next_record()
+        return version, headers, block, src.damage
+    if not behind.startswith(b"\r\n\r\n") and not b"WARC/".startswith(behind.lstrip(b"\r\n")[:5]):
+        src.take_to_next_record()
+        return version, headers, block, f"framing error: the block goes on after {n} bytes"
+    return version, headers, block, None
+
+
+def read_records(src: ByteSource) -> Iterator[Record]:
     """``(version, headers, block, scan_error)`` for each record of a byte source."""
+    reported = False
     while True:
         line = src.read_line()
-        while line is not None and line.strip() == b"":
-            line = src.read_line()
         if line is None:
-            return
-        version = _decode(line).rstrip("\r\n")
-        if not version.startswith("WARC/"):
-            yield version, [], b"", "framing error: expected a WARC version line"
-            return
-        raw_lines: list[str] = []
-        complete = False
-        while True:
-            hl = src.read_line()
-            if hl is None:
-                break
-            if hl in (b"\r\n", b"\n"):
-                complete = True
-                break
-            text = _decode(hl).rstrip("\r\n")
-            if text[:1] in (" ", "\t") and raw_lines:
-                raw_lines[-1] += "\r\n" + text
-            else:
-                raw_lines.append(text)
-        headers = []
-        for text in raw_lines:
-            name, sep, value = text.partition(":")
-            if not sep:
-                continue
-            headers.append((name, _FOLD.sub(" ", value.lstrip(" \t"))))
-        if not complete:
-            yield version, headers, b"", "record cut short in its header block"
-            return
-        length = next((v.strip() for n, v in headers if n.lower() == "content-length"), None)
-        if length is None or not length.isdigit():
-            yield version, headers, b"", "framing error: missing or invalid Content-Length"
-            return
-        n = int(length)
-        block = src.read(n)
-        if len(block) < n:
-            # the file ended inside the block; a closing CRLF pair at the very end is the record
-            # separator, not block content
-            if block.endswith(b"\r\n\r\n"):
-                block = block[:-4]
-            yield version, headers, block, f"record cut short: {len(block)} of {n} block bytes"
-            return
-        yield version, headers, block, None
-        src.read_line()  # the CRLF pair that closes a record
-        src.read_line()
-
-
-class _Prefixed:
-    """A stream with some already-read bytes put back in front."""
-
-    def __init__(self, first: bytes, stream) -> None:
-        self.first = first
-        self.stream = stream
-
-    def read(self, n: int) -> bytes:
-        if self.first:
-            out, self.first = self.first[:n], self.first[n:]
-            return out
-        return self.stream.read(n)
-
-
-def read_archive(path: str, relative: str) -> Iterator[tuple]:
-    """Rows of one archive file; gzip is recognised by its magic bytes, whatever the file name."""
-    with open_input(path) as raw:
-        magic = raw.read(2)
-        stream = _Prefixed(magic, raw)
-        gz = GzipMembers(stream) if magic == b"\x1f\x8b" else None
-        chunks = iter(gz) if gz is not None else _plain_chunks(stream)
-        src = ByteSource(chunks)
-        index = 0
-        try:
-            for version, headers, block, error in parse_records(src):
-                if error is None and gz is not None and gz.truncated and src.done and src.pos >= len(src.buf):
-                    error = "gzip member cut short"
-                yield (relative, index, version, [{"name": n, "value": v} for n, v in headers], block, error)
-                index += 1
-        except zlib.error as exc:
-            yield (relative, index, None, [], b"", f"framing error: {exc}")
-
+            if src.damage and not reported:
+                yield None, [], b"", src.damage
+            if not src.next_part():
+                return
+            reported = False
+        elif line.strip():
+            record = _read_record(src, line)
+            reported = record[3] is not None
+            yield record
 
-class ArchivePartition(InputPartition):
-    def __init__(self, files: list[tuple[str, str, str]]) -> None:
-        super().__init__(files)
-        self.files = files
 
+def read_archive(path: str) -> Iterator[Record]:
+    """Records of one archive file; gzip is recognised by its magic bytes, whatever the file name."""
+    with open_input(path) as file:
+        packed = file.read(2) == b"\x1f\x8b"
+        file.seek(0)
+        yield from read_records(ByteSource(_gzip_pieces(file) if packed else _plain_pieces(file)))
 
-def _partition(f: Listed) -> ArchivePartition:
-    return ArchivePartition([(f.path, f.relative, f.mtime.isoformat())])
 
+class ArchivePartition(InputPartition):
+    def __init__(self, file: Listed) -> None:
+        super().__init__(file.path)
+        self.path, self.relative, self.mtime = file.path, file.relative, file.mtime.isoformat()
 
-def _read(partition: ArchivePartition, with_time: bool):
-    import datetime as dt
 
+def _batches(partition: ArchivePartition | None, with_time: bool) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of an archive's rows, bounded by their bytes."""
     if partition is None:  # Spark asks for one empty partition when there are none
         return
-    for path, relative, mtime in partition.files:
+    rows: list[tuple] = []
+    size = 0
+
+    def batch() -> pa.RecordBatch:
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*rows, strict=True), ARROW_SCHEMA, strict=True)]
+        out = pa.RecordBatch.from_arrays(columns, schema=ARROW_SCHEMA)
         if with_time:
-            when = dt.datetime.fromisoformat(mtime)
-            for row in read_archive(path, relative):
-                yield row + (when,)
-        else:
-            yield from read_archive(path, relative)
+            kind = pa.timestamp("us", tz="UTC")
+            times = pa.array([dt.datetime.fromisoformat(partition.mtime)] * len(rows), kind)
+            out = pa.RecordBatch.from_arrays([*columns, times], schema=ARROW_SCHEMA.append(pa.field("archive_modification_time", kind)))
+        return out
+
+    for index, (version, headers, block, error) in enumerate(read_archive(partition.path)):
+        if rows and (size + len(block) > BATCH_BYTES or len(rows) >= BATCH_ROWS):
+            yield batch()
+            rows, size = [], 0
+        named = [{"name": name, "value": value} for name, value in headers]
+        rows.append((partition.relative, index, version, named, block, error))
+        size += len(block)
+    if rows:
+        yield batch()
 
 
 class WarcReader(DataSourceReader):
@@ -250,53 +314,24 @@ class WarcReader(DataSourceReader):
     def partitions(self):
         # option "files": newline-separated relative paths to read instead of the whole folder
         only = self.options_files
-        files = [f for f in list_files(self.root) if f.size > 0 and (only is None or f.relative in only)]
-        return [_partition(f) for f in files]
+        return [ArchivePartition(f) for f in list_files(self.root) if f.size > 0 and (only is None or f.relative in only)]
 
     def read(self, partition: ArchivePartition):
-        yield from _read(partition, self.with_time)
+        yield from _batches(partition, self.with_time)
 
 
-class WarcStreamReader(DataSourceStreamReader):
-    """New archive files of a watched folder, in (modification time, path) order.
-
-    The offset is the (mtime, path) of the last file taken, so a restart from a checkpoint reads
-    exactly the files after it. Files must appear whole (written elsewhere, then moved in).
-    """
+class WarcStreamReader(ArrivalsReader):
+    """Archive files as they arrive in a watched folder."""
 
     def __init__(self, options: dict) -> None:
-        self.root = options.get("path") or ""
-        if not self.root:
-            raise ValueError("an archive folder path is required")
+        super().__init__(options)
         self.with_time = _with_time(options)
 
-    @staticmethod
-    def _key(f: Listed) -> list:
-        return [f.mtime.isoformat(), f.relative]
-
-    def _pending(self, after: list | None) -> list[Listed]:
-        files = sorted(list_files(self.root), key=self._key)
-        return [f for f in files if after is None or self._key(f) > list(after)]
-
-    def initialOffset(self) -> dict:
-        return {"last": None}
-
-    def latestOffset(self) -> dict:
-        files = self._pending(None)
-        return {"last": self._key(files[-1]) if files else None}
-
-    def partitions(self, start: dict, end: dict):
-        lo, hi = start.get("last"), end.get("last")
-        if hi is None:
-            return []
-        chosen = [f for f in self._pending(lo) if self._key(f) <= list(hi)]
-        return [_partition(f) for f in chosen if f.size > 0]
+    def split(self, files: list[Listed]) -> list[ArchivePartition]:
+        return [ArchivePartition(f) for f in files if f.size > 0]
 
     def read(self, partition: ArchivePartition):
-        yield from _read(partition, self.with_time)
-
-    def commit(self, end: dict) -> None:
-        return None
+        yield from _batches(partition, self.with_time)
 
 
 class WarcDataSource(DataSource):

@@ -9,22 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 from warcweave.functions.dates import capture_time
 from warcweave.functions.headers import header_value
 from warcweave.operators.failures import is_failed
-from warcweave.plans.jobs import TABLE_COLUMNS, crawl_captures, folder_rows
+from warcweave.plans.jobs import TABLE_COLUMNS, crawl_captures, folder_rows, path_exists
 from warcweave.sources.readers import register_sources
 
 
-def crawl_stream(spark: SparkSession, landing_dir: str, include_file_time: bool = False) -> DataFrame:
-    """Crawl-job rows of archives as they land in ``landing_dir``."""
+def arrivals(spark: SparkSession, kind: str, landing_dir: str, checkpoint_dir: str, **options: str) -> DataFrame:
+    """Stream of the source ``kind`` (warc or docfolder); the files taken are logged beside the checkpoint."""
     register_sources(spark)
-    reader = spark.readStream.format("warc")
-    if include_file_time:
-        reader = reader.option("includeFileTime", "true")
-    return crawl_captures(reader.load(landing_dir))
+    reader = spark.readStream.format(kind).option("takenFiles", f"{checkpoint_dir}/taken_files")
+    return reader.options(**options).load(landing_dir)
+
+
+def crawl_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Crawl-job rows of archives as they land in ``landing_dir``."""
+    return crawl_captures(arrivals(spark, "warc", landing_dir, checkpoint_dir))
 
 
 def start_crawl_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Append every new archive's rows to a Parquet table partitioned by route, exactly once."""
-    rows = crawl_stream(spark, landing_dir).select(*TABLE_COLUMNS)
+    rows = crawl_stream(spark, landing_dir, checkpoint_dir).select(*TABLE_COLUMNS)
     return (
         rows.writeStream.format("parquet")
         .option("path", output_dir)
@@ -37,8 +40,7 @@ def start_crawl_stream(spark: SparkSession, landing_dir: str, output_dir: str, c
 
 def start_folder_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Append every new document's row (folder-job values) to a Parquet table, exactly once."""
-    register_sources(spark)
-    rows = folder_rows(spark.readStream.format("docfolder").load(landing_dir))
+    rows = folder_rows(arrivals(spark, "docfolder", landing_dir, checkpoint_dir))
     return (
         rows.writeStream.format("parquet")
         .option("path", output_dir)
@@ -55,7 +57,7 @@ def start_route_counts_stream(spark: SparkSession, landing_dir: str, output_dir:
     one row per (hour, route). Each batch rewrites the full count table (complete mode), written to
     a folder per batch id so a replayed batch overwrites its own output.
     """
-    rows = crawl_stream(spark, landing_dir).where(F.col("capture_time").isNotNull())
+    rows = crawl_stream(spark, landing_dir, checkpoint_dir).where(F.col("capture_time").isNotNull())
     counts = rows.groupBy(F.window("capture_time", "1 hour").start.alias("window_start"), "route").agg(
         F.count(F.lit(1)).alias("n_captures")
     )
@@ -86,7 +88,7 @@ def start_failure_alerts(
     Every archive is read whole within one micro-batch, so its share is final in that batch and
     needs no state; alerts are written to a folder per batch id, so replays never repeat one.
     """
-    rows = crawl_stream(spark, landing_dir)
+    rows = crawl_stream(spark, landing_dir, checkpoint_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         per_archive = batch.groupBy("archive_path").agg(
@@ -116,18 +118,16 @@ def start_late_quarantine(
     maxima come from a running maximum over the batch's archives (a handful of rows); across
     batches the maximum so far is kept in a small table per batch id beside the checkpoint.
     """
-    register_sources(spark)
-    raw = spark.readStream.format("warc").option("includeFileTime", "true").load(landing_dir)
+    raw = arrivals(spark, "warc", landing_dir, checkpoint_dir, includeFileTime="true")
     record_columns = [c for c in raw.columns if c != "archive_modification_time"]
     rows = raw.withColumn("capture_time", capture_time(header_value(F.col("headers"), "WARC-Date")))
     state_dir = f"{checkpoint_dir}/event_time_max"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        try:
+        prior = None
+        if path_exists(session, state_dir):
             prior = session.read.parquet(state_dir).where(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0]
-        except Exception:
-            prior = None
         batch = batch.persist()
         steps = batch.groupBy("archive_path", "archive_modification_time").agg(F.max("capture_time").alias("step_max"))
         # one row per archive of the batch, so ordering them in a single window is cheap
