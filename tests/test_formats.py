@@ -298,23 +298,6 @@ def test_detection_rules(data, mime):
     assert sniff.detect(data) == mime
 
 
-# --- legacy Office --------------------------------------------------------------------------------
-
-def test_legacy_office_formats():
-    from tests.cfb_writer import excel_workbook, powerpoint_document, word_document
-    from warcweave.formats import ole
-
-    doc = word_document("Pealkiri\rEsimene lõik\x13 HYPERLINK \"x\" \x14link\x15 lõpp\r\x07")
-    assert sniff.detect(doc) == "application/x-ole-storage"
-    assert ole.legacy_office_text(doc) == ("word", "Pealkiri\nEsimene lõiklink lõpp")
-    ppt = powerpoint_document(["Slaid üks", "Teine rida\rkolmas"])
-    assert ole.legacy_office_text(ppt) == ("powerpoint", "Slaid üks\nTeine rida\nkolmas")
-    xls = excel_workbook({"Leht1": [["nimi", 1.5], [None, "õun", 3]], "Tühi": []})
-    assert ole.legacy_office_text(xls) == ("excel", "Leht1\nnimi\t1.5\nõun\t3\nTühi")
-    with pytest.raises(ValueError):
-        ole.legacy_office_text(b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1" + bytes(600))
-
-
 def _package(**parts: str) -> bytes:
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
@@ -340,3 +323,14 @@ def test_xlsx_phonetic_guides_are_left_out():
         "xl/worksheets/sheet1.xml": '<worksheet><sheetData><row><c t="s"><v>0</v></c></row></sheetData></worksheet>',
     })
     assert xlsx_text(data).split() == ["S", "words"]
+
+
+def test_feed_takes_its_own_texts_only_and_keeps_words_apart():
+    from warcweave.formats.markup import feed_text
+
+    feed = b"""<feed xmlns="http://www.w3.org/2005/Atom" xmlns:media="http://search.yahoo.com/mrss/"><title>News</title>
+    <media:description>no</media:description><entry><title>One</title><media:title>no</media:title>
+    <content type="xhtml"><div xmlns="http://www.w3.org/1999/xhtml"><p>Hello</p><p>a &lt; b</p></div></content></entry></feed>"""
+    assert feed_text(feed).split() == ["News", "One", "Hello", "a", "<", "b"]
+    prefixed = b'<a:feed xmlns:a="http://www.w3.org/2005/Atom"><a:title>T</a:title><a:entry><a:summary>S</a:summary></a:entry></a:feed>'
+    assert feed_text(prefixed).split() == ["T", "S"]

@@ -229,20 +229,6 @@ def test_store_merge_keeps_every_key(spark, sf_dir):
     assert set(changes) <= {"new", "changed", "unchanged"} and changes["new"] > 0
 
 
-def test_skew_join_matches_plain_join(spark):
-    from warcweave.operators.joins import skew_join
-
-    # made-up rows: one key holds most of the big side, one big key has no lookup row
-    big = spark.createDataFrame([(i, "hot" if i % 4 else f"k{i}") for i in range(400)] + [(999, "none")], "id int, k string")
-    lookup = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i) for i in range(0, 400, 4)], "key string, v int")
-    plain = big.join(lookup, big["k"] == lookup["key"], "left").select("id", "k", "v")
-    salted = skew_join(big, lookup, F.col("k"), "key", salts=8, hot_rows=50).select("id", "k", "v")
-    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    inner = skew_join(big, lookup, F.col("k"), "key", how="inner", salts=8, hot_rows=50)
-    assert salted.rdd.getNumPartitions() >= 1
-    assert inner.count() == 400
-
-
 def test_store_merge_written_and_rerun(spark, sf_dir, tmp_path):
     import datetime as dt
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import xml.parsers.expat
+from html import escape
 from html.parser import HTMLParser
 
 # Elements that start a new line in extracted HTML text.
@@ -126,12 +127,12 @@ def _local(name: str) -> str:
 
 
 class _Node:
-    """Element with local name, attributes (local names) and mixed content in document order."""
+    """Element with prefix, local name, attributes (local names) and mixed content in document order."""
 
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("prefix", "tag", "attrs", "children")
 
-    def __init__(self, tag: str, attrs: dict | None = None) -> None:
-        self.tag = tag
+    def __init__(self, name: str, attrs: dict | None = None) -> None:
+        self.prefix, _, self.tag = name.rpartition(":")
         self.attrs = attrs or {}
         self.children: list = []
 
@@ -159,7 +160,7 @@ def parse_tree(data: bytes) -> _Node:
     p = _new_expat()
 
     def start(name, attrs):
-        node = _Node(_local(name), {_local(k): v for k, v in attrs.items()})
+        node = _Node(name, {_local(k): v for k, v in attrs.items()})
         stack[-1].children.append(node)
         stack.append(node)
 
@@ -183,8 +184,14 @@ def node_text(node: _Node) -> str:
     return "".join(c if isinstance(c, str) else node_text(c) for c in node.children)
 
 
-def _markup_text(value: str) -> str:
-    # Descriptions carry escaped or CDATA-wrapped HTML; strip it like a page body.
+def _inner_markup(node: _Node) -> str:
+    """Content of an element as HTML, as Atom's XHTML texts hold it."""
+    return "".join(escape(c) if isinstance(c, str) else f"<{c.tag}>{_inner_markup(c)}</{c.tag}>" for c in node.children)
+
+
+def _markup_text(node: _Node) -> str:
+    # Descriptions carry escaped, CDATA-wrapped or real markup; strip it like a page body.
+    value = _inner_markup(node) if node.elements() else node_text(node)
     return html_text(value) if "<" in value or "&" in value else value.strip()
 
 
@@ -199,14 +206,14 @@ def feed_text(data: bytes) -> str:
 
     def walk_container(node: _Node) -> None:
         for child in node.elements():
-            if child.tag == "title":
-                lines.append(_markup_text(node_text(child)))
-            elif child.tag == "description":
-                lines.append(_markup_text(node_text(child)))
+            # RSS 1.0 puts its items under a root of another namespace, so only texts are compared
+            if child.tag in ("title", "description") and child.prefix == node.prefix:
+                lines.append(_markup_text(child))
             elif child.tag in ("item", "entry"):
                 for part in child.elements():
-                    if part.tag == "title" or part.tag in FEED_TEXT_ELEMENTS:
-                        lines.append(_markup_text(node_text(part)))
+                    # extensions such as media:description are no texts of the feed
+                    if part.prefix == child.prefix and (part.tag == "title" or part.tag in FEED_TEXT_ELEMENTS):
+                        lines.append(_markup_text(part))
             elif child.tag == "channel":
                 walk_container(child)
 

@@ -8,7 +8,7 @@ deduplication shuffles only those narrow values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warcweave.functions.digests import sha1_base32
@@ -16,7 +16,6 @@ from warcweave.functions.headers import header_value
 from warcweave.functions.text import count_occurrences, python_search_fold, search_fold, squeeze_whitespace, word_count
 from warcweave.operators.detect import detect_mime
 from warcweave.operators.failures import is_failed
-from warcweave.operators.joins import skew_join
 from warcweave.operators.records import distinct_records, drop_bookkeeping, with_record_fields
 from warcweave.operators.sampling import sample_per_group
 from warcweave.plans.captures import table_capture_rows
@@ -63,16 +62,18 @@ def daily_capture_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_uris_per_host(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Records per host (exact) and distinct URIs per host (HyperLogLog++ estimate, ``rsd``
-    relative standard deviation), for crawls too large for exact distinct counts."""
+def approx_distinct_uris_per_host(spark: SparkSession, tables_dir: str, log_registers: int = 14) -> DataFrame:
+    """Records per host (exact) and distinct URIs per host, for crawls too large for exact distinct counts.
+
+    The estimate comes from a HyperLogLog sketch, which counts small sets almost exactly; with 2^14
+    registers the standard error of large ones is below 1%."""
     df = _fields(spark, tables_dir).where(
         (F.col("host") != "") & F.col("host").isNotNull() & F.col("target_uri").isNotNull()
     )
     per_record = distinct_records(df.select(*KEY, "host", "target_uri"))
     return per_record.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("target_uri", rsd).cast("double").alias("n_uris_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("target_uri", log_registers)).cast("double").alias("n_uris_approx"),
     )
 
 
@@ -166,6 +167,12 @@ def _record_ids(spark: SparkSession, tables_dir: str, types: tuple[str, ...] | N
     return df.select(rid.alias("rid"), rec.alias("rec")).groupBy("rid").agg(F.min("rec").alias("rec"))
 
 
+def _link(record_id: Column) -> Column:
+    """Join key for a reference to another record. Records without one get a value of their own that no id
+    equals, so that they don't all meet in one task; adaptive execution splits popular ids."""
+    return F.coalesce(F.trim(record_id), F.concat_ws("\n", F.lit(""), *KEY))
+
+
 def revisit_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each revisit with the original capture its WARC-Refers-To names."""
     df = _fields(spark, tables_dir).where(F.col("warc_type") == "revisit")
@@ -177,8 +184,7 @@ def revisit_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     originals = _record_ids(spark, tables_dir)
-    # many revisits can name one popular original: salt hot ids instead of one task taking them
-    j = skew_join(revisits, originals, F.trim(F.col("refers_to")), "rid", spread_by=KEY)
+    j = revisits.join(originals, _link(F.col("refers_to")) == F.col("rid"), "left")
     return j.select(
         *KEY,
         "refers_to",
@@ -199,7 +205,7 @@ def request_response_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
         df.select(*KEY, header_value(F.col("headers"), "WARC-Concurrent-To").alias("concurrent_to"), "id")
     )
     responses = _record_ids(spark, tables_dir, ("response",))
-    j = skew_join(requests, responses, F.trim(F.col("concurrent_to")), "rid", spread_by=KEY)
+    j = requests.join(responses, _link(F.col("concurrent_to")) == F.col("rid"), "left")
     return j.select(
         *KEY,
         "concurrent_to",
@@ -345,18 +351,17 @@ def revisit_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each revisit record with the extracted text of the capture it refers to.
 
     A revisit stores no payload because the page was unchanged; its text is the original's. The
-    originals' extracted rows are joined on the resolved (archive_path, record_offset), with hot
-    originals (popular unchanged pages) salted.
+    originals' extracted rows are joined on the resolved (archive_path, record_offset).
     """
     links = revisit_resolution(spark, tables_dir).where(F.col("original_archive_path").isNotNull())
     texts = table_capture_rows(spark, tables_dir).select(
-        F.struct(F.col("archive_path"), F.col("record_offset")).alias("_orig"),
+        F.col("archive_path").alias("original_archive_path"),
+        F.col("record_offset").alias("original_record_offset"),
         F.col("content_type").alias("original_content_type"),
         F.col("content"),
         F.col("status").alias("original_status"),
     )
-    orig = F.struct(F.col("original_archive_path").alias("archive_path"), F.col("original_record_offset").alias("record_offset"))
-    joined = skew_join(links, texts, orig, "_orig", spread_by=KEY)
+    joined = links.join(texts, ["original_archive_path", "original_record_offset"], "left")
     return joined.select(
         *KEY, "original_archive_path", "original_record_offset", "original_id",
         "original_content_type", "content", "original_status",

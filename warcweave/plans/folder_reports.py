@@ -15,7 +15,6 @@ from warcweave.formats import containers
 from warcweave.operators.detect import detect_mime
 from warcweave.operators.extract import container_members_udf, extract_text, pdf_pages_udf
 from warcweave.operators.failures import with_status_totals
-from warcweave.operators.joins import skew_join
 from warcweave.operators.records import spread
 from warcweave.tables import read_table
 
@@ -122,10 +121,7 @@ def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = digests.groupBy("content_sha256").agg(
         F.count(F.lit(1)).alias("group_size"), F.min(F.encode("path", "UTF-8")).alias("_first")
     ).where(F.col("group_size") >= 2)
-    # a copy group can hold a large share of all files: hot digests are salted
-    groups = groups.withColumnRenamed("content_sha256", "_digest")
-    joined = skew_join(digests, groups, F.col("content_sha256"), "_digest", how="inner", spread_by=["path"])
-    return joined.select("path", "content_sha256", "group_size", F.decode("_first", "UTF-8").alias("first_path"))
+    return digests.join(groups, "content_sha256").select("path", "content_sha256", "group_size", F.decode("_first", "UTF-8").alias("first_path"))
 
 
 def extract_file_text_capped(spark: SparkSession, tables_dir: str, max_chars: int = DEFAULT_MAX_CHARS) -> DataFrame:

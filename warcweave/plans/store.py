@@ -7,11 +7,15 @@ very many versions costs no single task more than its share.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warcweave.functions.text import squeeze_whitespace
 from warcweave.plans.captures import table_capture_rows
+from warcweave.session import shared_dir
 from warcweave.tables import read_table
 
 # Types whose text is compared word by word, because its line layout is ours, not the source's.
@@ -69,9 +73,10 @@ def merge_store(store: DataFrame, picks: DataFrame, run_time: Column | None = No
 
 
 def text_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The text store's current view after merging this crawl's captures."""
-    store = read_table(spark, tables_dir, "text_store")
-    return merge_store(store, crawl_picks(table_capture_rows(spark, tables_dir)))
+    """The text store's next version, written below the shared folder, with this crawl's captures merged in."""
+    output = f"{shared_dir(spark).rstrip('/')}/text-store-{uuid.uuid4().hex}"
+    captures = table_capture_rows(spark, tables_dir)
+    return merge_crawl_into_store(spark, f"{tables_dir}/text_store.parquet", captures, output, dt.datetime.now(dt.timezone.utc))
 
 
 def store_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
