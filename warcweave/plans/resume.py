@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warcweave.plans.jobs import TABLE_COLUMNS, crawl_captures
+from warcweave.plans.jobs import TABLE_COLUMNS, crawl_captures, path_exists
 from warcweave.sources.listing import list_files
 from warcweave.sources.readers import register_sources
 
@@ -23,10 +23,8 @@ COMMITS = "_commits"
 
 
 def _commits(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table_path.rstrip('/')}/{COMMITS}")
-    except Exception:
-        return None
+    path = f"{table_path.rstrip('/')}/{COMMITS}"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def committed_archives(spark: SparkSession, table_path: str) -> set[str]:
