@@ -15,6 +15,13 @@ HTML_BLOCK_TAGS = {
 }
 # Elements whose content is dropped entirely.
 HTML_SKIP_TAGS = {"title", "script", "style"}
+_MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)", re.I)
+
+
+def feed_markup(parser: HTMLParser, markup: str) -> None:
+    """Parse a whole page. Unknown marked sections are comments, as in browsers; the parser rejects them."""
+    parser.feed(_MARKED_SECTION.sub("<!-[", markup))
+    parser.close()
 
 
 def tidy_lines(text: str) -> str:
@@ -57,8 +64,7 @@ def html_text(markup: str) -> str:
     """Body text of an HTML page: no title, scripts, styles, comments or tags; entities decoded once;
     block elements on their own lines, lines trimmed, blank lines dropped."""
     parser = _HtmlText()
-    parser.feed(markup)
-    parser.close()
+    feed_markup(parser, markup)
     return tidy_lines("".join(parser.parts))
 
 

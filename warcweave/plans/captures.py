@@ -119,9 +119,12 @@ def capture_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capture_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed captures and why. Run totals per status are attached as an observation
-    (see :func:`capture_failure_report_with_totals`)."""
-    return capture_failure_report_with_totals(spark, tables_dir)[0]
+    """Failed captures and why.
+
+    The result's ``status_totals.get`` has the run's number of captures per status, once it was written or collected.
+    """
+    report, report.status_totals = capture_failure_report_with_totals(spark, tables_dir)
+    return report
 
 
 def capture_failure_report_with_totals(spark: SparkSession, tables_dir: str):

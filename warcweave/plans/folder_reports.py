@@ -149,8 +149,12 @@ def folder_failure_report_with_totals(files: DataFrame, max_chars: int = DEFAULT
 
 
 def folder_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that failed extraction and why (run totals per status via an observation)."""
-    return folder_failure_report_with_totals(doc_files(spark, tables_dir))[0]
+    """Documents that failed extraction and why.
+
+    The result's ``status_totals.get`` has the run's number of files per status, once it was written or collected.
+    """
+    report, report.status_totals = folder_failure_report_with_totals(doc_files(spark, tables_dir))
+    return report
 
 
 def _typed(spark: SparkSession, tables_dir: str, condition) -> DataFrame:
