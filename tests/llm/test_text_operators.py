@@ -104,6 +104,29 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+_STORY = "<p>" + "A long paragraph of the story. " * 8 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><form id=aspnet><div class=menu><a href=/>Home</a></div><div>%s</div></form>",
+        '<div class="layout has-sidebar"><div class="sidebar">About us</div><div><div>%s</div></div></div>',
+        '<div class="search-page"><div><div>%s</div></div></div><div class="footer">Imprint</div>',
+        '<nav><a href=/>Home</a></nav><article class="post no-comments">%s</article>',
+        '<article class="comments-open">%s</article><div class="comments"><p>Nice</p></div>',
+        '<div id="comments-page"><form><div class="widget">%s</div></form></div>',
+    ],
+)
+def test_main_text_in_blocks_named_after_other_parts(page):
+    assert main_text.main_text(page % (3 * _STORY)) == "\n\n".join([_STORY[3:-4].strip()] * 3)
+
+
+def test_main_text_in_many_marked_blocks():
+    page = "<nav><a href=/>Home</a></nav>" + f'<div class="widget">{_STORY}</div>' * 6
+    assert main_text.main_text(page).count("paragraph") == 48
+
+
 def test_main_text_takes_any_string():
     for page in ("<" * 20_000, "<div>" * 5_000 + "x", '<a b="', "</p></div>x", "<!-- open", "<script>open"):
         assert isinstance(main_text.main_text(page), str)

@@ -3,13 +3,18 @@
 For every block element of a page's tree the density is its characters per tag, adjusted for links.
 The element whose children have the largest sum of densities holds the article; the lowest density on
 the way from there to the body is what neighbouring elements must reach to belong to it.
+
+Tags and names such as ``form`` or ``sidebar`` mark blocks that are rarely part of an article. They only
+count against a block: one that holds most of the page's text outside links may still be the article.
 """
 
 from __future__ import annotations
 
+import heapq
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,16 +53,22 @@ _HEADER_NAMES = re.compile(r"(?<![a-z])(?:page|site|top|main|global)?[-_ ]?(?:he
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])", re.I)
 _VALUES = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)""")
 _COMMENT_NAMES = re.compile(r"(?<![a-z])(?:comments?|commentlist|replies|reply|respond|disqus|discussion)(?![a-z])", re.I)
+#: Names that tell what a block has or lacks, not what it is: ``has-sidebar``, ``no-comments``, ``comments-open``.
+_STATES = re.compile(r"(?<!\S)(?:\S*[-_])?(?:no|has|with|without)[-_]\S+|(?<!\S)\S+[-_](?:open|closed|enabled|disabled|off)(?!\S)", re.I)
+_COMMENT = "comment"
+#: What the text of a marked block counts for beside other text.
+_MARKED_WEIGHT = 0.25
 
 
 class _Element:
-    __slots__ = ("chars", "children", "chrome", "kept", "link_chars", "links", "own", "parent", "sum", "tag", "tags")
+    __slots__ = ("chars", "children", "chrome", "kept", "link_chars", "links", "own", "parent", "plain", "sum", "tag", "tags", "weight")
 
-    def __init__(self, tag: str, parent: _Element | None, chrome: bool = False):
+    def __init__(self, tag: str, parent: _Element | None, chrome: str = ""):
         self.tag, self.parent, self.chrome = tag, parent, chrome
         self.children: list[_Element] = []
-        self.chars = self.own = self.link_chars = self.links = self.tags = 0
+        self.chars = self.own = self.link_chars = self.links = self.tags = self.plain = 0
         self.sum = 0.0
+        self.weight = 1.0
         self.kept = False
         if parent is not None:
             parent.children.append(self)
@@ -69,18 +80,23 @@ class _Element:
             at = at.parent
 
 
-def _is_chrome(tag: str, rest: str, parent: _Element) -> bool:
+def _chrome(tag: str, rest: str, parent: _Element) -> str:
+    """The word that marks a block as menu, advert, comments and the like; empty for others."""
     if tag in ("html", "body", "main"):
-        return False
-    names = " ".join("".join(x) for x in _NAMES.findall(rest)) if "=" in rest else ""
+        return ""
+    names = _STATES.sub("", " ".join("".join(x) for x in _NAMES.findall(rest))) if "=" in rest else ""
     if names and _COMMENT_NAMES.search(names):
-        return True
+        return _COMMENT
     if tag == "article":
-        return False
-    if tag in _CHROME_TAGS or _HIDDEN.search(_VALUES.sub("", rest)) or _CHROME_NAMES.search(names):
-        return True
+        return ""
+    if tag in _CHROME_TAGS:
+        return tag
+    if _HIDDEN.search(_VALUES.sub("", rest)):
+        return "hidden"
+    if found := _CHROME_NAMES.search(names):
+        return found[0].lower()
     # an article's own header has its title
-    return (tag == "header" or _HEADER_NAMES.search(names) is not None) and not any(x.tag in ("article", "main") for x in parent.path())
+    return "header" if (tag == "header" or _HEADER_NAMES.search(names)) and not any(x.tag in ("article", "main") for x in parent.path()) else ""
 
 
 def _parsed(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
@@ -139,7 +155,7 @@ def _parsed(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
                 break
             if x.tag in shields:
                 break
-        element = _Element(tag, at, _is_chrome(tag, m["rest"] or m["rest2"] or "", at))
+        element = _Element(tag, at, _chrome(tag, m["rest"] or m["rest2"] or "", at))
         if tag not in _NO_CONTENT:
             at = element
     text_until(len(page))
@@ -147,6 +163,52 @@ def _parsed(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
     return root, blocks
 
 
+def _clear_marks(root: _Element, order: list[_Element]) -> None:
+    """Take the mark off blocks that hold most of the page's text outside links, or far more than all unmarked ones.
+
+    Blocks of one parent with the same mark are judged together. Beside an article element with text, only
+    far more text counts, and comments stay marked: they may be longer than what they are about.
+    """
+    for x in reversed(order):
+        if x.chrome and any(y.tag in ("article", "main") and not y.chrome for y in x.children):
+            x.chrome = ""  # a wrapper named after one of its parts
+        x.plain += max(0, x.own - x.link_chars)
+        if x.parent is not None:
+            x.parent.plain += x.plain
+    waiting: dict[bool, list[tuple[int, int, list[_Element]]]] = {False: [], True: []}  # comments apart
+    opened = [root]
+    unmarked = marked = number = 0
+    has_article = False
+    while True:
+        groups = defaultdict(list)
+        while opened:
+            x = opened.pop()
+            unmarked += x.plain - sum(y.plain for y in x.children)
+            has_article |= x.tag in ("article", "main") and x.plain > 0
+            for y in x.children:
+                if y.chrome:
+                    groups[id(x), y.chrome].append(y)
+                else:
+                    y.weight = x.weight
+                    opened.append(y)
+        for (_, mark), group in groups.items():
+            number += 1
+            plain = sum(x.plain for x in group)
+            marked += plain if mark != _COMMENT else 0
+            heapq.heappush(waiting[mark == _COMMENT], (-plain, number, group))
+        for comments, largest in waiting.items():
+            plain = -largest[0][0] if largest else 0
+            page = root.plain if comments else unmarked + marked
+            if _MARKED_WEIGHT * plain > unmarked and not (comments and has_article) or 2 * plain > page and not has_article:
+                break
+        else:
+            return
+        opened = heapq.heappop(largest)[2]
+        marked -= plain if not comments else 0
+        for x in opened:
+            x.chrome, x.weight = "", _MARKED_WEIGHT
+
+
 def _measure(root: _Element) -> list[_Element]:
     """All elements in page order, with totals over what isn't menu, advert and the like."""
     order, waiting = [], [root]
@@ -154,9 +216,9 @@ def _measure(root: _Element) -> list[_Element]:
         x = waiting.pop()
         order.append(x)
         waiting += reversed(x.children)
+    if any(x.chrome for x in order):
+        _clear_marks(root, order)
     for x in reversed(order):
-        if x.chrome and any(y.tag in ("article", "main") and not y.chrome for y in x.children):
-            x.chrome = False  # a wrapper named after one of its parts
         x.chars += x.own
         if x.parent is not None and not x.chrome:
             for name in ("chars", "link_chars", "links"):
@@ -185,7 +247,7 @@ def main_text(page: str) -> str:
         return ""
     densities = {x: _density(x, root) for x in open_parts}
     for x in open_parts:
-        x.sum = x.own + sum(densities.get(y, 0.0) for y in x.children)
+        x.sum = x.weight * x.own + sum(y.weight * densities.get(y, 0.0) for y in x.children)
     best = max(open_parts, key=lambda x: x.sum)
     article = next((x for x in reversed(list(best.path())) if x.tag in ("article", "main")), best)
     path = list(article.path())
@@ -193,7 +255,7 @@ def main_text(page: str) -> str:
     article.kept = True
     for above, on_path in zip(path[1:], path, strict=False):
         for x in above.children:
-            x.kept |= x is not on_path and x in densities and (densities[x] >= least or x.tag in _HEADINGS)
+            x.kept |= x is not on_path and x in densities and x.weight >= article.weight and (densities[x] >= least or x.tag in _HEADINGS)
     kept = [text for x, text in blocks if x in densities and (any(y.kept for y in x.path()) or x in path and x.own >= least)]
     return "\n\n".join(kept)
 
