@@ -50,6 +50,20 @@ def test_rules_separate_held_out_examples(spark):
     assert quality_rules.learned_rules(examples.where("good is null")) == []
 
 
+def test_rules_find_rare_kinds_beside_an_outlier(spark):
+    """One text in a hundred is bad by its symbols, one in a hundred by its short words, and one has a huge value."""
+    ids = spark.range(6000).withColumnRenamed("id", "doc_id")
+    kind = F.col("doc_id") % 100
+    symbols = F.when(F.col("doc_id") == 7, 10**9).when(kind == 7, 20 + F.col("doc_id") % 9).otherwise(F.col("doc_id") % 7)
+    stats = ids.select("doc_id", F.lit(100).alias("n_words"), F.when(kind == 9, 150).otherwise(500 + kind).alias("word_chars"), symbols.alias("n_symbols"))
+    stats = stats.withColumns({c: F.lit(0) for c in ("n_dup_lines", "n_repeat_words", "n_capitals", "n_exclamations")}).withColumn("n_lines", F.lit(1))
+    # most bad texts have repeated lines
+    stats = stats.withColumn("n_dup_lines", F.when(kind >= 60, 1).otherwise(0))
+    examples = stats.withColumn("good", F.when((kind == 7) | (kind == 9) | (kind >= 60), 0).otherwise(1))
+    rules = quality_rules.learned_rules(examples)
+    assert examples.where((quality_rules.rejected(rules) > 0) != (F.col("good") == 0)).count() == 0
+
+
 def _base_spans(text):
     digits = lambda x: re.sub("[^0-9]", "", x)
 

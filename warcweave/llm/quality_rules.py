@@ -3,7 +3,7 @@
 Sequential covering learns one rule at a time from labelled documents: it adds the threshold that best
 separates the bad documents still covered, then drops conditions that don't hold up on documents set
 aside, and goes on with what no rule covers yet. Every step is one aggregate of counts by feature and
-quantile, so all labelled rows take part. The rules are ordered, readable Spark conditions.
+threshold, so all labelled rows take part. The rules are ordered, readable Spark conditions.
 """
 
 from __future__ import annotations
@@ -120,12 +120,13 @@ def learned_rules(
     """
     names = list(FEATURES)
     examples = examples.where("good is not null")
-    steps = [i / quantiles for i in range(quantiles + 1)]
-    found = examples.agg(*(F.percentile_approx(F.expr(FEATURES[x]), steps, 10_000).alias(x) for x in names)).first()
-    if not found[0]:
+    tails = [2.0**-k / quantiles for k in range(1, 8)]
+    steps = sorted({*(i / quantiles for i in range(quantiles + 1)), *tails, *(1 - x for x in tails)})
+    found = examples.groupBy((F.col("good") == 0).alias("bad")).agg(*(F.percentile_approx(F.expr(FEATURES[x]), steps, 10_000).alias(x) for x in names)).collect()
+    if not any(x.bad for x in found):
         return []
-    values = [sorted(set(found[x])) for x in names]
-    thresholds = [[(a + b) / 2 for a, b in zip(v, v[1:], strict=False)] for v in values]
+    good, bad = ([next((x[name] for x in found if x.bad == side), []) for name in names] for side in (False, True))
+    thresholds = [_thresholds(*x) for x in zip(good, bad, strict=True)]
     codes = F.array(*(_code(F.expr(FEATURES[name]), t) for name, t in zip(names, thresholds, strict=True)))
     table = written(examples.select((F.col("good") == 0).cast("int").alias("bad"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("grows"), codes.alias("codes")), "examples")
 
@@ -149,6 +150,17 @@ def learned_rules(
     return rules
 
 
+def _thresholds(good: list[float], bad: list[float]) -> list[float]:
+    """Places to part values at, from the ascending quantiles of good and of bad examples.
+
+    These are the middles between neighbours, and the edges of the good examples' quantiles. The edges
+    part off all bad values beyond the good ones, however few they are and however far the last one lies.
+    """
+    values = sorted({*good, *bad})
+    half = len(good) // 2
+    return sorted({*((a + b) / 2 for a, b in zip(values, values[1:], strict=False)), *(math.nextafter(x, -math.inf) for x in good[:half]), *good[half:]})
+
+
 def _code(value: Column, thresholds: list[float]) -> Column:
     """How many of the thresholds the value is above."""
     return F.size(F.filter(F.array(*map(F.lit, thresholds)).cast("array<double>"), lambda x: x < value))
@@ -169,7 +181,10 @@ def _grown(rows: DataFrame, names: list[str], thresholds: list[list[float]], hol
 
 
 def _best_condition(counts: list, names: list[str], thresholds: list[list[float]]) -> tuple[Condition, bool] | None:
-    """The condition with the highest information gain on bad documents, and whether it leaves no good ones."""
+    """The condition with the highest information gain on bad documents, and whether it leaves no good ones.
+
+    Of thresholds that do equally well, it takes the one farthest from the documents that it keeps.
+    """
     best, best_gain = None, 1e-9
     for i, name in enumerate(names):
         cells = {row.code: (row.bad, row.n) for row in counts if row.feature == i}
@@ -181,7 +196,7 @@ def _best_condition(counts: list, names: list[str], thresholds: list[list[float]
             low_bad, low_n = low_bad + cells.get(k, (0, 0))[0], low_n + cells.get(k, (0, 0))[1]
             for above, p, m in ((False, low_bad, low_n), (True, bad - low_bad, n - low_n)):
                 gain = p * (math.log2(p / m) - math.log2(bad / n)) if p else 0
-                if gain > best_gain:
+                if gain > best_gain or above and best and gain == best_gain and best[0].feature == name and best[0].above:
                     best, best_gain = (Condition(name, above, threshold), p == m), gain
     return best
 
