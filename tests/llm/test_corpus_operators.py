@@ -82,6 +82,14 @@ def test_leaked_items(spark):
     assert tiling.leaked_items(docs, bench.limit(0)).count() == 0
 
 
+def test_leaked_items_in_scripts_without_blanks(spark):
+    """Made-up passages in Chinese, Japanese and Thai, and one whose words only Unicode punctuation parts."""
+    items = ["光在真空中的速度是多少请用米每秒回答", "日本で一番高い山は何メートルですか", "เมืองหลวงของประเทศไทยคือเมืองอะไร", "one two three four five six seven"]
+    docs = [f"前文没有关系{x}。后文也没有关系" for x in items[:3]] + ["start—one—two…three“four”five\u3000six\u00a0seven—end", "这里只有别的内容没有任何题目"]
+    rows = tiling.leaked_items(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_tiles, r.coverage) for r in rows) == [(i, i, 1, 1.0) for i in range(4)]
+
+
 def test_packing_round_trip(corpus):
     from tokenizers import Tokenizer
 

@@ -7,10 +7,13 @@ the least length is left. An item counts as leaked when the tiles cover enough o
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +24,18 @@ from warcweave.session import ship_package
 
 _FILTER_WORDS = 1 << 16
 
+#: Scripts that don't part words by blanks.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+#: Punctuation, symbols and white space outside ASCII, and the zero-width space.
+_SEPARATORS = "[" + "".join(x for x in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(x)[0] in "PSZ" or x in "\x85\u200b") + "]"
+
 
 def leaked_items(docs: DataFrame, items: DataFrame, least_words: int = 5, least_coverage: float = 0.6, doc_id: str = "doc_id", item_id: str = "item_id") -> DataFrame:
     """Benchmark items found in documents: a row ``(doc_id, item_id, n_tiles, n_words, coverage)`` per pair.
 
     Words are runs of letters and digits in lower case, so changed case, punctuation and line breaks
-    don't hide a passage. ``n_words`` words of the item are covered by ``n_tiles`` common runs of at
+    don't hide a passage. In scripts without blanks between words, such as Chinese, Japanese and Thai,
+    each character is a word. ``n_words`` words of the item are covered by ``n_tiles`` common runs of at
     least ``least_words`` words; pairs below ``least_coverage`` of the item's words are left out. Null
     or empty texts and items shorter than ``least_words`` never match, and neither do rows without an
     id. Repeated rows of one id give one row for each item.
@@ -52,6 +61,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, least_words: int = 5, least_
 
 
 def _words(texts: pa.Array) -> Words:
+    for pattern, parted in ((_SEPARATORS, " "), (_UNSPACED, r" \0 ")):
+        if pc.any(pc.match_substring_regex(texts, pattern)).as_py():
+            texts = pc.replace_substring_regex(texts, pattern, parted)
     return words_of(texts, NOT_ALPHANUMERIC, fold_case=True)
 
 
