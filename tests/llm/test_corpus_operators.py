@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from warcweave.llm import fixity, language_model, languages, ngram_join, packing, tiling
+from warcweave.llm.scratch import written
 
 
 def _prose(rng, n, words=300):
@@ -151,6 +153,25 @@ def test_mixture_weights_are_shares():
     assert np.allclose(weights.sum(axis=1), 1) and weights[5][0] > 0.9
 
 
+def test_pipeline_filters_rows_with_repeated_and_missing_ids(spark, tmp_path):
+    """Made-up documents: some have no id, and some were loaded twice."""
+    rng = random.Random(6)
+    good = [" ".join(_prose(rng, 80, 10**5)) for _ in range(90)]
+    bad = [" ".join(f"{w} #$%" for w in _prose(rng, 60, 10**5)) for _ in range(60)]
+    item = " ".join(_prose(rng, 40, 10**5))
+    texts = good + bad
+    rows = [(i, x) for i, x in enumerate(texts)] + [(5, good[5])] * 2 + [(None, good[6]), (None, bad[0] + " more"), (None, good[7] + " " + item), (None, "alone " + good[8][:200])]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 90)) for i in range(150)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.drop_benchmark_leaks, corpus_pipeline.keep_one_of_each_group):
+        docs = written(stage(spark, docs, folder), "stage")
+    left = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert left == Counter([*enumerate(good), rows[-1]])
+
+
 def test_fixity(spark):
     """Made-up archives over several offset ranges, with records changed, lost and added."""
     records = [(f"a{k}", i * 70_000, bytes([k, i % 251])) for k in range(3) for i in range(1200)] + [("a0", 0, b"\0\0"), ("b", 5, None)]
