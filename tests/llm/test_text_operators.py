@@ -118,6 +118,20 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+def test_secrets_of_other_shapes(spark):
+    """Made-up credentials and account numbers among access tokens, serial numbers and dates."""
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    texts = [f'word token = "{key(i)}" word' if i % 2 else f"see version release-{i % 90 + 10} of 2015-02-14 on page" for i in range(400)]
+    secrets = ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "GB29 NWBK 6016 1331 9268 19", "hunter2", "correct horse", "swordfish"]
+    shown = ["the key {} is old", "pay to {} today", "use pwd={} here", 'set "password": "{}", then', "Password: {}. Then"]
+    texts += [x.format(y) for x, y in zip(shown, secrets, strict=True)]
+    found = personal_data.found_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = personal_data.all_spans(personal_data.trained_classifier(found))
+    masked = {r.doc_id: r.masked for r in found.select("row.doc_id", personal_data.redacted(spans, F.col("text")).alias("masked")).collect()}
+    assert [masked[400 + i] for i in range(5)] == [x.format("<SECRET>") for x in shown]
+    assert all(masked[i] == ('word token = "<SECRET>" word' if i % 2 else texts[i]) for i in range(400))
+
+
 _STORY = "<p>" + "A long paragraph of the story. " * 8 + "</p>"
 
 

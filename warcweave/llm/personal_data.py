@@ -28,14 +28,30 @@ _PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Strings of eight or more characters with a digit, as keys, account numbers and serial numbers have.
-_CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
+PRIVATE_WORDS = "token|secret|password|passwd|pwd|passphrase|apikey|(?:api|access|secret|private)[ _-]key|credentials?|iban|ssn|passport|account"
+
+#: Strings that may be private. The first that fits at a place counts.
+_CANDIDATE = "|".join(
+    (
+        # the whole value after a private word, whatever it looks like: in quotes, in groups of digits, or up to a blank
+        rf"""(?<=[=:]\s{{0,2}}["']?)(?<=(?i:{PRIVATE_WORDS})["']?\s{{0,2}}[=:]\s{{0,2}}["']?)"""
+        r"""(?:(?<=")[^"\n]{3,200}+(?=")|(?<=')[^'\n]{3,200}+(?=')|[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}+(?: [A-Z0-9]{1,3}+)?(?![A-Za-z0-9])"""
+        r"""|[0-9]{2,}+(?:[ -][0-9]{2,}+)++|[^\s"'<>,;]{2,}[^\s"'<>,;.)\]}])""",
+        # account numbers in groups of four
+        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}+(?: [A-Z0-9]{1,3}+)?(?![A-Za-z0-9])",
+        # keys in Base64
+        r"(?<![A-Za-z0-9+/_.:-])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_-])",
+        # eight or more characters with a digit, as keys, account numbers and serial numbers have
+        r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+",
+    )
+)
 _CONTEXT = 32
+#: Place of the feature that decides alone.
+_SURE = 5
 
 #: Texts without a match of these short patterns have no valid span of the kind, and most texts have none.
 _SIGNS = {"email": "@", "ip": r"\.[0-9]+\.[0-9]+\.[0-9]", "card": "[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
 
-PRIVATE_WORDS = "token|secret|password|passwd|pwd|passphrase|apikey|api key|api_key|access key|credential|iban|ssn|passport|account"
 PUBLIC_WORDS = "version|license|licence|isbn|issn|doi|page|chapter|figure|section|since|until|copyright|commit"
 
 
@@ -66,21 +82,36 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _named_private(x: Column) -> Column:
+    return F.lower(x["before"]).rlike(f"(?:{PRIVATE_WORDS})[^a-z0-9]*$")
+
+
+def _sure(found: Column) -> Column:
+    """Whether the string alone tells: an account number with right check digits, or a long key in Base64."""
+    bare = F.regexp_replace(found, " ", "")
+    moved = F.filter(F.split(F.concat(F.substring(bare, 5, 30), F.left(bare, F.lit(4))), ""), lambda c: c != "")
+    rest = F.aggregate(moved, F.lit(0), lambda done, c: ((done * F.when(c.rlike("[0-9]"), 10).otherwise(100) + F.conv(c, 36, 10).cast("int")) % 97).cast("int"))
+    account = F.when(bare.rlike("^[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}$"), rest == 1).otherwise(F.lit(False))
+    return account | found.rlike("^(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])[A-Za-z0-9+/]{40}$")
+
+
 def _votes(x: Column) -> Column:
     """A character per labeler: ``+`` private, ``-`` not, ``0`` no opinion."""
     found, before = x["found"], F.lower(x["before"])
+    bare = F.regexp_replace(found, " ", "")
+    named = _named_private(x)
 
     def vote(yes: Column, no: Column) -> Column:
         return F.when(yes, "+").when(no, "-").otherwise("0")
 
     never = F.lit(False)
     return F.concat(
-        # shapes
-        vote(found.rlike("^(?:[0-9a-fA-F]{32,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|[0-9]{3}-[0-9]{2}-[0-9]{4})$"), found.rlike("^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}|[A-Za-z-]+[0-9]{1,2})$")),
-        vote(found.rlike("[0-9][A-Za-z]+[0-9]+[A-Za-z]+[0-9]"), found.rlike("^[A-Za-z]+[0-9]+$|^[0-9]+[A-Za-z]+$")),
-        vote(F.length(found) >= 20, F.length(found) < 12),
+        # shapes; what a private word names may have any
+        vote(bare.rlike("^(?:[0-9a-fA-F]{32,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|[0-9]{3}-[0-9]{2}-[0-9]{4})$"), ~named & found.rlike("^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}|[A-Za-z-]+[0-9]{1,2})$")),
+        vote(found.rlike("[0-9][A-Za-z]+[0-9]+[A-Za-z]+[0-9]"), ~named & found.rlike("^[A-Za-z]+[0-9]+$|^[0-9]+[A-Za-z]+$")),
+        vote(F.length(found) >= 20, ~named & (F.length(found) < 12)),
         # word lists
-        vote(before.rlike(f"(?:{PRIVATE_WORDS})[^a-z0-9]*$"), before.rlike(f"(?:{PUBLIC_WORDS})[^a-z0-9]*$")),
+        vote(named, before.rlike(f"(?:{PUBLIC_WORDS})[^a-z0-9]*$")),
         # context
         vote(before.rlike("[=:] ?[\"']?$"), before.rlike("[/#]$")),
         vote(before.rlike("[\"']$"), never),
@@ -88,17 +119,20 @@ def _votes(x: Column) -> Column:
 
 
 def _features(x: Column) -> Column:
-    """Small codes of a span's length, digits, distinct characters and the character before it."""
+    """Small codes of a span's length, digits, distinct characters, the character and the word before it, and whether it is sure."""
     found = x["found"]
     length = F.length(found)
     digits = F.length(F.regexp_replace(found, "[^0-9]", ""))
     distinct = F.size(F.array_distinct(F.split(F.lower(found), "")))
     last = F.right(x["before"], F.lit(1))
+    named = _named_private(x).cast("int")  # what a private word names may look like a common word, so it has codes of its own
     return F.array(
-        F.least(length / 8, F.lit(6)).cast("int"),
-        (4 * digits / length).cast("int"),
-        F.least(distinct / 4, F.lit(5)).cast("int"),
+        F.least(length / 8, F.lit(6)).cast("int") + 10 * named,
+        (4 * digits / length).cast("int") + 10 * named,
+        F.least(distinct / 4, F.lit(5)).cast("int") + 10 * named,
         F.when(last.isin('"', "'"), 0).when(last.isin("=", ":"), 1).when(last == " ", 2).otherwise(3),
+        named,
+        _sure(found).cast("int"),
     )
 
 
@@ -106,7 +140,7 @@ def found_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Each row of ``docs`` as the struct ``row`` with ``base`` spans ``(start, kind, end)`` and ``candidates``.
 
     ``kind`` is an index in ``KINDS``. A candidate has the votes and features of a string that no base
-    span touches. A null text counts as empty.
+    span touches, or of an account number or key around one. A null text counts as empty.
     """
     df = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     no_spans = F.array().cast("array<struct<start:int,kind:int,end:int>>")
@@ -115,7 +149,7 @@ def found_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
         df = df.withColumn(kind, F.when(F.col("text").rlike(_SIGNS[kind]), spans).otherwise(no_spans))
     df = df.withColumn("base", F.sort_array(F.concat(*_PATTERNS)))
     df = df.withColumn("strings", F.when(F.col("text").rlike(_CANDIDATE), _matches(F.col("text"), _CANDIDATE)))
-    candidates = F.filter(F.coalesce("strings", F.array()), lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
+    candidates = F.filter(F.coalesce("strings", F.array()), lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]) & ~((x["start"] < y["start"]) & (y["end"] <= x["end"]) & _sure(x["found"]))))
     described = F.transform(candidates, lambda x: F.struct(x["start"], x["end"], _votes(x).alias("votes"), _features(x).alias("features")))
     return df.select("row", "text", "base", described.cast("array<struct<start:int,end:int,votes:string,features:array<int>>>").alias("candidates"))
 
@@ -201,10 +235,10 @@ def _agreement(patterns: dict[str, int], private: dict[str, float], i: int) -> f
 
 
 def all_spans(classifier: SpanClassifier | None) -> Column:
-    """Base spans and the candidates that the classifier takes for private, over :func:`found_spans`."""
+    """Base spans and the candidates that are sure or that the classifier takes for private, over :func:`found_spans`."""
     if classifier is None:
         return F.col("base")
-    added = F.filter("candidates", lambda x: classifier.private(x["features"]))
+    added = F.filter("candidates", lambda x: classifier.private(x["features"]) | (x["features"][_SURE] == 1))
     return F.sort_array(F.concat("base", F.transform(added, _as_span(KINDS.index("secret")))))
 
 
