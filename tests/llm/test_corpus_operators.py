@@ -148,6 +148,16 @@ def test_language_model(corpus):
         assert r.base_score == pytest.approx(base, rel=1e-9) and math.isfinite(r.score) and r.score <= 0
 
 
+def test_language_model_learns_nothing_from_other_texts(spark):
+    rng = random.Random(8)
+    texts = [" ".join(_prose(rng, 30)) for _ in range(200)]
+    scores = []
+    for other in ("w1 w2 w3 " * 50, "unseen words only " * 50):
+        docs = spark.createDataFrame([(i, x if i % 4 else other) for i, x in enumerate(texts)], "doc_id long, text string")
+        scores.append({r.doc_id: r.score for r in language_model.scored_texts(docs, F.col("doc_id") % 4 != 0).collect() if r.doc_id % 4})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
 def test_mixture_weights_are_shares():
     weights = language_model.mixture_weights(np.array([5 * 160**2 + 10 * 160 + 40]), np.array([1000]), 50)
     assert np.allclose(weights.sum(axis=1), 1) and weights[5][0] > 0.9

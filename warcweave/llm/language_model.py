@@ -163,7 +163,7 @@ def _context(counts: np.ndarray) -> np.ndarray:
 
 
 def _held_out_counts(n_tokens: int, n_texts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """How often held-out tokens have which context frequency, pair estimate and word estimate."""
+    """How often tokens of training texts, each text left out of the counts in turn, have which context frequency, pair estimate and word estimate."""
 
     def step(p: np.ndarray) -> np.ndarray:
         return np.where(p > 0, np.minimum(_STEPS - 2, np.round(-10 * np.log10(np.maximum(p, 1e-300)))), _STEPS - 1).astype(int)
@@ -172,12 +172,11 @@ def _held_out_counts(n_tokens: int, n_texts: int) -> Callable[[pa.Table, pa.Tabl
         if not docs.num_rows:
             return pa.table({"cell": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
         block, words, pairs = _counted(docs, answers)
-        own_words = np.where(block.trains, _own(block.text_of, block.hashes[0]), 0)
-        own_pairs = np.where(block.trains, _own(block.text_of, block.hashes[1]), 0)
+        own_words, own_pairs = (_own(block.text_of, x) for x in block.hashes)
         left = np.maximum(0, words - own_words)
         before = block.before(left, max(1, n_texts - 1))
         cells = (_context(before) * _STEPS + step(np.maximum(0, pairs - own_pairs) / np.maximum(1, before))) * _STEPS + step(left / max(1, n_tokens))
-        cells, n = np.unique(cells, return_counts=True)
+        cells, n = np.unique(cells[block.trains], return_counts=True)
         return pa.table({"cell": pa.array(cells, pa.int64()), "n": pa.array(n, pa.int64())})
 
     return run
