@@ -22,6 +22,8 @@ _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) +
 _PLACE_CODES = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C55
 _INVERSE = pow(_BASE, -1, 2**64)
+#: Bytes that are hashed at once.
+_PIECE = 1 << 20
 
 
 @dataclass
@@ -76,35 +78,55 @@ def blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 2 << 20, max_rows
 
 
 def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = False) -> Words:
-    """Words of a block, A-Z lower-cased (with ``fold_case`` all letters); nulls have none."""
+    """Words of a block, A-Z lower-cased (with ``fold_case`` all letters); nulls have none.
+
+    Bytes are hashed piece by piece, so besides its words a text of any length takes little memory.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if fold_case:
         texts = pc.utf8_lower(texts)
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[bounds[0] : bounds[-1]] if raw is not None and len(texts) else np.empty(0, np.uint8)
+    counts = np.zeros(len(texts), np.int64)
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts), np.int64))
+        return Words(np.empty(0, np.uint64), counts)
     bounds = bounds - bounds[0]
     is_word = np.ones(256, bool)
     is_word[list(separators)] = False
-    inside = is_word[data]
+    values, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for at in range(0, len(data), _PIECE):
+        value, length, starts, goes_on = _fragments(data, at, is_word, bounds)
+        if goes_on:  # the first fragment is the rest of the last word so far
+            values[-1][-1] = (int(values[-1][-1]) + pow(_BASE, int(lengths[-1][-1]), 2**64) * int(value[0])) % 2**64
+            lengths[-1][-1] += length[0]
+            value, length, starts = value[1:], length[1:], starts[1:]
+        if len(value):
+            values.append(value)
+            lengths.append(length)
+            counts += np.bincount(np.searchsorted(bounds, starts, side="right") - 1, minlength=len(texts))
+    return Words(mixed(np.concatenate(values) + np.concatenate(lengths).astype(np.uint64)), counts)
+
+
+def _fragments(data: np.ndarray, at: int, is_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """Polynomials, lengths and places of the words in the piece at ``at``, and whether the first began before it."""
+    piece = data[at : at + _PIECE]
+    inside = is_word[piece]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
-    filled = bounds[1:] > bounds[:-1]  # words end where their text ends
-    at = bounds[:-1][filled]
-    first[at] = inside[at]
-    at = bounds[1:][filled] - 1
-    last[at] = inside[at]
+    ends_here = bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, at + len(piece), side="right")] - at
+    new = ends_here[ends_here < len(piece)]  # words end where their text ends
+    first[new] = inside[new]
+    old = ends_here[ends_here > 0] - 1
+    last[old] = inside[old]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     codes = _BYTE_CODES.copy()
     codes[65:91] = codes[97:123]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
-    counts = np.diff(np.searchsorted(starts, bounds))
-    return Words(hashes, counts)
+    sums = np.zeros(len(piece) + 1, np.uint64)
+    np.cumsum(codes[piece] * _powers(_BASE, len(piece)), out=sums[1:])
+    goes_on = bool(at and inside[0] and is_word[data[at - 1]] and 0 not in new)
+    return (sums[ends] - sums[starts]) * _powers(_INVERSE, len(piece))[starts], ends - starts, starts + at, goes_on
 
 
 def shingles_of(words: Words, n: int) -> Words:
