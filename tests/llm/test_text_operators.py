@@ -179,9 +179,26 @@ def test_url_verdicts(spark):
 
 def test_filter_has_every_key(spark):
     keys = spark.range(5000).select(F.xxhash64("id").alias("key"))
-    words = bloom.filter_words(keys, F.col("key"), 1 << 10).scalar()
-    assert keys.where(bloom.may_contain(words, F.col("key"), 1 << 10)).count() == 5000
+    words = bloom.filter_words(keys, F.col("key")).scalar()
+    assert keys.where(bloom.may_contain(words, F.col("key"))).count() == 5000
     others = spark.range(10_000, 20_000).select(F.xxhash64("id").alias("key"))
-    assert others.where(bloom.may_contain(words, F.col("key"), 1 << 10)).count() < 1000
+    assert others.where(bloom.may_contain(words, F.col("key"))).count() < 1000
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (1, "d")], "doc_id long, text string")
     assert sorted(r.text for r in bloom.without(docs, docs.where("doc_id = 1")).collect()) == ["b", "c"]
+
+
+def test_texts_with_many_matches(spark):
+    """Thousands of made-up addresses in one text, with secrets between and around them."""
+    parts = [f"é a{i}@b.example 10.0.{i % 300}.1 +1 (663) 555-{i % 10_000:04}" + (f' token = "{i}x{i}y{i}"' if i % 50 == 0 else "") for i in range(6000)]
+    text = "\n".join(parts)
+    found = personal_data.found_spans(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    spans = personal_data.all_spans(personal_data.trained_classifier(found))
+    row = found.select(personal_data.listed(F.col("base")).alias("base"), spans.alias("spans"), personal_data.redacted(spans, F.col("text")).alias("masked")).first()
+    assert row.base == _base_spans(text)
+    masked, at = [], 0
+    for x in row.spans:
+        if x.start >= at:
+            masked += [text[at : x.start], f"<{personal_data.KINDS[x.kind].upper()}>"]
+        at = max(at, x.end)
+    assert row.masked == "".join(masked) + text[at:]
+    assert row.masked.count("<SECRET>") == 120

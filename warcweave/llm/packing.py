@@ -10,8 +10,9 @@ import os
 import re
 import zlib
 from base64 import b64decode
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +25,21 @@ from warcweave.session import ship_package
 
 #: The vocabulary's own pattern for the pieces of text that are encoded on their own.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_UNEVEN_SPACE = re.compile(r" (?:\s|\Z)")
-_WORDS_KEPT = 250_000
+#: A single blank in front of a word always begins a new piece, so a text can be cut there.
+_CUT = re.compile(r"(?<=\S) (?=\S)")
+_CUT_CHARS = 1 << 20
 
 
-class _WordCodes(dict):
-    """Ids of words that follow a blank, as bytes; filled as words turn up."""
+class _Tokenizer:
+    """Token ids of whole texts as the vocabulary's JSON tokenizer gives them, but from its rank file, which is faster."""
 
     def __init__(self, folder: str):
         import tiktoken
 
-        super().__init__()
         self.folder = folder
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.words = tiktoken.Encoding("byte_bpe_50k", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = tiktoken.Encoding("byte_bpe_50k", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
     @cached_property
     def texts(self):
@@ -46,66 +47,60 @@ class _WordCodes(dict):
 
         return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.words.encode_ordinary(f" {word}"), "<u4").tobytes()
-        if len(self) < _WORDS_KEPT:
-            self[word] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of a text.
-
-        A blank before a word always begins a new piece, so words can be encoded on their own. Texts with
-        other white space after a blank, or with special tokens, go through the tokenizer as a whole.
-        """
-        if "<|" in text or _UNEVEN_SPACE.search(text):
-            return np.array(self.texts.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *rest = text.split(" ")
-        return np.array(self.words.encode_ordinary(first), "<u4").tobytes() + b"".join(map(self.__getitem__, rest))
+        """Little-endian 32-bit ids of a text, which is encoded in parts if it is very long."""
+        parts, at = [], 0
+        while at < len(text):
+            cut = _CUT.search(text, at + _CUT_CHARS) if len(text) > at + _CUT_CHARS else None
+            end = cut.start() if cut else len(text)
+            parts.append(np.array(self._ids(text[at:end]), "<u4").tobytes())
+            at = end
+        return b"".join(parts)
+
+    def _ids(self, text: str) -> list[int]:
+        try:
+            return self.ranks.encode(text, allowed_special="all") if "<|" in text else self.ranks.encode_ordinary(text)
+        except ValueError:  # the pattern gives up on very long runs of white space
+            return self.texts.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=2)
-def _codes(folder: str) -> _WordCodes:
-    return _WordCodes(folder)
+def _tokenizer(folder: str) -> _Tokenizer:
+    return _Tokenizer(folder)
+
 
+def _pieces(texts: pa.Array, tokenizer_dir: str, length: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """``(row, piece, start, ids)`` of every piece of the texts in a column."""
+    tokenizer = _tokenizer(tokenizer_dir)
+    for row, text in enumerate(texts):
+        ids = tokenizer.encode(text.as_py() or "") + bytes(4)
+        total = len(ids) // 4
+        cuts = [0, *range((total - 1) % length + 1, total + 1, length)]
+        for piece, (a, b) in enumerate(pairwise(cuts)):
+            yield row, piece, a, ids[4 * a : 4 * b]
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048, keep_ids: bool = False, id_col: str = "doc_id") -> DataFrame:
-    """Pieces of at most ``length`` tokens: ``(doc_id, piece, start, length, ids_crc32)`` and, if asked for, ``ids``.
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048, id_col: str = "doc_id") -> DataFrame:
+    """Pieces of at most ``length`` tokens: ``(doc_id, piece, start, length, ids_crc32)``.
 
     A document's tokens end with id 0. Longer documents are cut into whole pieces, the first of which
     takes what is left over. Null and empty texts have the one token 0; repeated rows are kept.
     """
     ship_package(docs.sparkSession)
     id_type = dict(docs.dtypes)[id_col]
-    end = np.zeros(1, "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _codes(tokenizer_dir)
         for batch in batches:
-            rows: list[tuple] = []
-            size = 0
-            for row, text in enumerate(batch.column("text")):
-                ids = codes.encode(text.as_py() or "") + end
-                total = len(ids) // 4
-                cuts = [0, *range((total - 1) % length + 1, total + 1, length)]
-                for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    part = ids[4 * a : 4 * b]
-                    rows.append((row, piece, a, b - a, zlib.crc32(part), part if keep_ids else None))
-                size += len(ids) * keep_ids
-                if size > 8 << 20:
-                    yield _piece_rows(batch.column("id"), rows)
-                    rows, size = [], 0
-            yield _piece_rows(batch.column("id"), rows)
+            yield _piece_rows(batch.column("id"), [(row, piece, start, len(ids) // 4, zlib.crc32(ids)) for row, piece, start, ids in _pieces(batch.column("text"), tokenizer_dir, length)])
 
     source = docs.select(F.col(id_col).alias("id"), F.col("text").alias("text"))
-    pieces = source.mapInArrow(run, f"id {id_type}, piece int, start long, length long, ids_crc32 long, ids binary").withColumnRenamed("id", id_col)
-    return pieces if keep_ids else pieces.drop("ids")
+    return source.mapInArrow(run, f"id {id_type}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("id", id_col)
 
 
 def _piece_rows(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
-    row, piece, start, length, crc, parts = zip(*rows, strict=True) if rows else ((),) * 6
-    columns = [ids.take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc)), pa.array(parts, pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32", "ids"])
+    row, piece, *others = zip(*rows, strict=True) if rows else ((),) * 5
+    columns = [ids.take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in others)]
+    return pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32"])
 
 
 class OpenBins:
@@ -150,7 +145,7 @@ class OpenBins:
 def packed(pieces: DataFrame, length: int = 2048, open_bins: int = 4096, pieces_a_task: int = 1_000_000, id_col: str = "doc_id") -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of their place in sequences of ``length`` tokens.
 
-    Only the columns of :func:`token_pieces` without ``ids`` are needed. A task packs about
+    A task packs about
     ``pieces_a_task`` pieces in an order drawn by hash, so a repeated task gives the same sequences.
     """
     ship_package(pieces.sparkSession)
@@ -174,11 +169,11 @@ def packed(pieces: DataFrame, length: int = 2048, open_bins: int = 4096, pieces_
 def packed_sequences(docs: DataFrame, tokenizer_dir: str, length: int = 2048, open_bins: int = 1024, id_col: str = "doc_id") -> DataFrame:
     """The sequences themselves: ``(sequence_id, n_tokens, doc_ids, ids)``, without a shuffle.
 
-    Each task packs its own documents and hands a sequence on as soon as it is closed, so it holds at
-    most ``open_bins`` of them. ``ids`` are little-endian 32-bit token ids and ``doc_ids`` the documents
-    of their pieces, both in order of place.
+    Each task tokenizes and packs its own documents and hands a sequence on as soon as it is closed, so it
+    holds at most ``open_bins`` of them. ``ids`` are little-endian 32-bit token ids and ``doc_ids`` the
+    documents of their pieces, both in order of place. Null and empty texts have the one token 0.
     """
-    pieces = token_pieces(docs, tokenizer_dir, length, keep_ids=True, id_col=id_col).select(F.col(id_col).alias("id"), "length", "ids")
+    ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(length, open_bins)
@@ -194,16 +189,16 @@ def packed_sequences(docs: DataFrame, tokenizer_dir: str, length: int = 2048, op
         id_type = pa.int64()
         for batch in batches:
             id_type = batch.schema.field("id").type
-            for doc, n, ids in zip(*(batch.column(x).to_pylist() for x in ("id", "length", "ids")), strict=True):
-                contents.setdefault(bins.place(n)[0], []).append((doc, ids))
-                if len(bins.closed) >= 1000:
+            docs_here = batch.column("id").to_pylist()
+            for row, _, _, ids in _pieces(batch.column("text"), tokenizer_dir, length):
+                contents.setdefault(bins.place(len(ids) // 4)[0], []).append((docs_here[row], ids))
+                if len(bins.closed) >= 256:
                     yield rows(bins.closed, id_type)
                     bins.closed = []
-            yield rows(bins.closed, id_type)
-            bins.closed = []
         yield rows(list(contents), id_type)
 
-    return pieces.mapInArrow(run, f"sequence_id long, n_tokens int, doc_ids array<{dict(pieces.dtypes)['id']}>, ids binary")
+    source = docs.select(F.col(id_col).alias("id"), F.col("text").alias("text"))
+    return source.mapInArrow(run, f"sequence_id long, n_tokens int, doc_ids array<{dict(docs.dtypes)[id_col]}>, ids binary")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

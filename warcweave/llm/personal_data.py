@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,7 @@ _CANDIDATE = "|".join(
     )
 )
 _CONTEXT = 32
+_SPAN = "struct<start:int,kind:int,end:int,from_byte:int,to_byte:int>"
 #: Place of the feature that decides alone.
 _SURE = 5
 
@@ -55,20 +57,67 @@ _SIGNS = {"email": "@", "ip": r"\.[0-9]+\.[0-9]+\.[0-9]", "card": "[0-9](?:[ -]?
 PUBLIC_WORDS = "version|license|licence|isbn|issn|doi|page|chapter|figure|section|since|until|copyright|commit"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it stands there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
+
+
+def _before(values: Column, fold: Callable[[Column], Column]) -> Column:
+    """For each value the fold of all values in front of it.
+
+    Folds of blocks of 64 values are made first, so the time hardly grows faster than the array.
+    """
+
+    def fill(v: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.shiftright(F.size(v), 6)), lambda b: fold(F.slice(v, b * 64 + 1, F.lit(64))))
+        earlier = _with(blocks, lambda b: F.transform(b, lambda _, i: fold(F.slice(b, F.lit(1), i))))
+        return _with(earlier, lambda e: F.transform(v, lambda _, i: fold(F.array(e[F.shiftright(i, 6)], fold(F.slice(v, i - i % 64 + 1, i % 64))))))
+
+    return _with(values, fill)
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """``(start, end, found, before)`` of every match, in code points; ``before`` is the text since the last match."""
+    """``(start, end, from_byte, to_byte, found, before)`` of every match; ``before`` is the end of the text since the last one.
+
+    ``start`` and ``end`` count code points. The places in bytes let a span be cut out without a search for it.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    parts = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("before"), found.alias("found"))
-    kind = "struct<at:int,spans:array<struct<start:int,end:int,found:string,before:string>>>"
+    parts = _with(found, lambda f: F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(f)).alias("before"), f.alias("found")))
+
+    def placed(parts: Column) -> Column:
+        def sizes_before(size: Callable[[Column], Column]) -> Column:
+            return _before(F.transform(parts, lambda x: (size(x["before"]) + size(x["found"])).cast("long")), _sum)
+
+        def span(x: Column, at: Column, byte: Column) -> Column:
+            start, first = at + F.length(x["before"]), byte + F.octet_length(x["before"])
+            places = (start, start + F.length(x["found"]), first, first + F.octet_length(x["found"]))
+            named = [place.cast("int").alias(name) for place, name in zip(places, ("start", "end", "from_byte", "to_byte"), strict=True)]
+            return F.struct(*named, x["found"].alias("found"), F.right(x["before"], F.lit(_CONTEXT)).alias("before"))
+
+        return _with(sizes_before(F.length), lambda c: _with(sizes_before(F.octet_length), lambda o: F.transform(parts, lambda x, i: span(x, c[i], o[i]))))
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["before"])
-        end = start + F.length(x["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["found"].alias("found"), F.right(x["before"], F.lit(_CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    return _with(parts, placed)
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(kind), add, lambda x: x["spans"])
+
+def _clear_of(candidates: Column, base: Column) -> Column:
+    """Candidates that no base span touches, and sure ones that hold whole base spans behind their start."""
+    tagged = F.concat(F.transform(base, lambda x: F.struct(x["start"], x["end"], F.lit(-1).alias("candidate"))), F.transform(candidates, lambda x, i: F.struct(x["start"], x["end"], i.alias("candidate"))))
+
+    def free(all_spans: Column) -> Column:
+        ends = _before(F.transform(all_spans, lambda x: F.when(x["candidate"] < 0, x["end"])), F.array_max)
+        starts = F.reverse(_before(F.reverse(F.transform(all_spans, lambda x: F.when(x["candidate"] < 0, x["start"]))), F.array_min))
+        kept = _with(ends, lambda e: _with(starts, lambda s: F.filter(F.transform(all_spans, lambda x, i: F.when((F.coalesce(e[i], F.lit(0)) <= x["start"]) & (F.coalesce(s[i], x["end"]) >= x["end"]), x["candidate"])), lambda i: i >= 0)))
+        return F.transform(kept, lambda i: candidates[i])
+
+    def inside(x: Column) -> Column:
+        return ~F.exists(base, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]) & ~((x["start"] < y["start"]) & (y["end"] <= x["end"])))
+
+    sure = F.filter(candidates, lambda x: _sure(x["found"]))
+    return F.array_union(_with(F.sort_array(tagged), free), F.filter(sure, inside))
 
 
 def _valid(kind: str, found: Column) -> Column:
@@ -137,21 +186,23 @@ def _features(x: Column) -> Column:
 
 
 def found_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Each row of ``docs`` as the struct ``row`` with ``base`` spans ``(start, kind, end)`` and ``candidates``.
+    """Each row of ``docs`` as the struct ``row`` with ``base`` spans and ``candidates``.
 
-    ``kind`` is an index in ``KINDS``. A candidate has the votes and features of a string that no base
+    Spans have ``start``, ``kind``, an index in ``KINDS``, ``end`` and their places in bytes. A candidate has the votes and features of a string that no base
     span touches, or of an account number or key around one. A null text counts as empty.
     """
     df = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    no_spans = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    no_spans = F.array().cast(f"array<{_SPAN}>")
     for number, (kind, pattern) in enumerate(_PATTERNS.items()):
         spans = F.transform(_kept(kind, _matches(F.col("text"), pattern)), _as_span(number))
         df = df.withColumn(kind, F.when(F.col("text").rlike(_SIGNS[kind]), spans).otherwise(no_spans))
     df = df.withColumn("base", F.sort_array(F.concat(*_PATTERNS)))
-    df = df.withColumn("strings", F.when(F.col("text").rlike(_CANDIDATE), _matches(F.col("text"), _CANDIDATE)))
-    candidates = F.filter(F.coalesce("strings", F.array()), lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]) & ~((x["start"] < y["start"]) & (y["end"] <= x["end"]) & _sure(x["found"]))))
-    described = F.transform(candidates, lambda x: F.struct(x["start"], x["end"], _votes(x).alias("votes"), _features(x).alias("features")))
-    return df.select("row", "text", "base", described.cast("array<struct<start:int,end:int,votes:string,features:array<int>>>").alias("candidates"))
+    strings = F.when(F.col("text").rlike(_CANDIDATE), _matches(F.col("text"), _CANDIDATE))
+    candidates = F.when(F.size("base") == 0, F.col("strings")).otherwise(_with(F.col("strings"), lambda x: _with(F.col("base"), lambda y: _clear_of(x, y))))
+    df = df.withColumn("strings", strings).withColumn("strings", F.coalesce(candidates, F.array()))
+    places = ("start", "end", "from_byte", "to_byte")
+    described = F.transform("strings", lambda x: F.struct(*(x[name] for name in places), _votes(x).alias("votes"), _features(x).alias("features")))
+    return df.select("row", "text", "base", described.cast("array<struct<start:int,end:int,from_byte:int,to_byte:int,votes:string,features:array<int>>>").alias("candidates"))
 
 
 def _kept(kind: str, spans: Column) -> Column:
@@ -159,7 +210,7 @@ def _kept(kind: str, spans: Column) -> Column:
 
 
 def _as_span(number: int):
-    return lambda x: F.struct(x["start"].alias("start"), F.lit(number).alias("kind"), x["end"].alias("end"))
+    return lambda x: F.struct(x["start"].alias("start"), F.lit(number).alias("kind"), *(x[name].alias(name) for name in ("end", "from_byte", "to_byte")))
 
 
 @dataclass
@@ -252,12 +303,16 @@ def redacted(spans: Column, text: Column) -> Column:
     """The text with ``<KIND>`` in place of every span; overlapping spans become one."""
     kinds = F.array(*(F.lit(f"<{x.upper()}>") for x in KINDS))
 
-    def add(done: Column, x: Column) -> Column:
-        parts = F.concat(done["parts"], F.array(F.substring(text, done["at"] + 1, x["start"] - done["at"]), kinds[x["kind"]]))
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.when(x["start"] < done["at"], done["parts"]).otherwise(parts).alias("parts"))
+    def part(x: Column, octets: Column, done: Column) -> Column:
+        gap = F.substring(octets, done + 1, x["from_byte"] - done).cast("string")
+        return F.when(x["from_byte"] < done, "").otherwise(F.concat(gap, kinds[x["kind"]]))
+
+    def joined(spans: Column, octets: Column, ends: Column) -> Column:
+        parts = F.transform(spans, lambda x, i: part(x, octets, F.coalesce(ends[i], F.lit(0))))
+        rest = F.coalesce(F.array_max(F.transform(spans, lambda x: x["to_byte"])), F.lit(0))
+        return F.concat(F.array_join(parts, ""), F.substring(octets, rest + 1, F.octet_length(octets)).cast("string"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(spans, start, add, lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text))))
+    return _with(spans, lambda s: _with(_before(F.transform(s, lambda x: x["to_byte"]), F.array_max), lambda e: _with(F.encode(text, "UTF-8"), lambda o: joined(s, o, e))))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -266,7 +321,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = written(found.select("row.doc_id", "base", "candidates"), "spans")
     counts = [F.size(F.filter("base", _is_kind(number))).cast("long").alias(f"n_{kind}") for number, kind in enumerate(_PATTERNS)]
     spans = all_spans(trained_classifier(found))
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(spans).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(spans).alias("spans"), F.size(spans).cast("long").alias("n_spans"))
 
 
 def _is_kind(number: int):

@@ -22,8 +22,6 @@ from warcweave.llm.scratch import written
 from warcweave.llm.words import NOT_ALPHANUMERIC, Words, blocks, distinct, shingles_of, words_of
 from warcweave.session import ship_package
 
-_FILTER_WORDS = 1 << 16
-
 #: Scripts that don't part words by blanks.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 #: Punctuation, symbols and white space outside ASCII, and the zero-width space.
@@ -46,7 +44,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, least_words: int = 5, least_
 
     types = {name: dict(frame.dtypes)[name] for name, frame in (("doc", docs), ("item", items))}
     seeds = written(items.mapInArrow(_item_seeds(least_words), f"item {types['item']}, size int, place int, seed long"), "seeds")
-    known = np.array(bloom.filter_words(seeds, F.col("seed"), _FILTER_WORDS).first()[0], np.int64)
+    known = np.array(bloom.filter_words(seeds, F.col("seed")).first()[0], np.int64)
     hits = docs.mapInArrow(_shared_seeds(least_words, docs.sparkSession.sparkContext.broadcast(known)), f"doc {types['doc']}, seed long")
 
     covered = F.size(F.array_distinct(F.flatten(F.transform(F.collect_set("place"), lambda p: F.sequence(p, p + least_words - 1)))))
@@ -99,7 +97,7 @@ def _shared_seeds(n: int, known) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 bits = np.zeros(len(runs.hashes), np.uint64)
                 for i in range(bloom.BITS_PER_KEY):
                     bits |= np.uint64(1) << ((runs.hashes >> np.uint64(6 * i)) & np.uint64(63))
-                held = (words_set[(runs.hashes >> np.uint64(30)) & np.uint64(_FILTER_WORDS - 1)] & bits) == bits
+                held = (words_set[(runs.hashes >> np.uint64(30)) & np.uint64(len(words_set) - 1)] & bits) == bits
                 found = distinct(Words(runs.hashes[held], np.bincount(runs.text_of[held], minlength=end - first)))
                 docs = batch.column("doc").slice(first, end - first).take(pa.array(found.text_of))
                 yield pa.RecordBatch.from_arrays([docs, pa.array(found.hashes.view(np.int64))], ["doc", "seed"])

@@ -1,6 +1,6 @@
 """Allow and block verdicts for URLs, by host rules and by a list of blocked URLs of any length.
 
-A Bloom filter of fixed size over the listed URLs clears most rows without moving them. Only possible
+A Bloom filter over the listed URLs clears most rows without moving them. Only possible
 hits are joined with the list, which removes the filter's false positives.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warcweave.llm import bloom
+from warcweave.llm.scratch import written
 
 #: Query parameters that name a visit and not a page.
 TRACKING = "utm_[a-z]+|ref|fbclid|gclid|msclkid|sessionid"
@@ -64,7 +65,7 @@ def judged_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], id_col:
         rule, verdict = F.when(fits, str(x)).otherwise(rule), F.when(fits, x.verdict).otherwise(verdict)
     df = df.withColumn("rule", rule).withColumn("verdict", verdict)
 
-    keys = listed.where(F.col("url").contains("://")).select(canonical(F.col("url")).alias("key")).distinct()
+    keys = written(listed.where(F.col("url").contains("://")).select(canonical(F.col("url")).alias("key")).distinct(), "listed-urls")
     words = bloom.filter_words(keys, F.xxhash64("key")).scalar()
     df = df.withColumn("possible", F.col("rule").isNull() & F.col("key").isNotNull() & bloom.may_contain(words, F.xxhash64("key")))
     clear = df.where(~F.col("possible")).withColumn("listed", F.lit(False))
