@@ -53,9 +53,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of data in place of every personal detail and secret."""
-    found = personal_data.found_spans(docs)
+    found = written(personal_data.found_spans(docs).drop("text"), "spans")
     spans = personal_data.all_spans(personal_data.trained_classifier(found))
-    masked = found.select("row", F.when(F.col("row.text").isNotNull(), personal_data.redacted(spans, F.col("text"))).alias("text"))
+    masked = found.select("row", personal_data.redacted(spans, F.col("row.text")).alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text")}
     return masked.select(*(changed.get(name, F.col(f"row.`{name}`")).cast(kind).alias(name) for name, kind in docs.dtypes))
 
