@@ -189,7 +189,7 @@ def test_filter_has_every_key(spark):
 
 def test_texts_with_many_matches(spark):
     """Thousands of made-up addresses in one text, with secrets between and around them."""
-    parts = [f"é a{i}@b.example 10.0.{i % 300}.1 +1 (663) 555-{i % 10_000:04}" + (f' token = "{i}x{i}y{i}"' if i % 50 == 0 else "") for i in range(6000)]
+    parts = [f"é a{i}@b.example 10.0.{i % 300}.1 +1 (663) 555-{i % 10_000:04}" + (f' token = "{i:06}x{i}y{i}"' if i % 50 == 0 else "") for i in range(6000)]
     text = "\n".join(parts)
     found = personal_data.found_spans(spark.createDataFrame([(1, text)], "doc_id long, text string"))
     spans = personal_data.all_spans(personal_data.trained_classifier(found))

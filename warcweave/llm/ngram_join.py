@@ -4,7 +4,7 @@ Documents with equal sets are one text. Every text's n-grams are put into one gl
 first, and two texts can only be similar if the short prefixes of their ordered sets share an n-gram
 at early enough places. A prefix n-gram's texts are first compared with one hub each, which settles
 groups of near copies with as many pairs as texts. What is still apart is compared in pairs.
-Length, place and suffix filters drop pairs before any text moves, and each pair is verified once.
+Length, place and overlap filters drop pairs before any text moves, and each pair is verified once.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     prefixes = docs.mapInArrow(_prefixes(n, percent, order), "id long, size int, profile array<int>, prefix array<long>")
     prefixes = written(prefixes.join(texts.select(F.col("text_id").alias("id")), "id", "left_semi"), "prefixes")
     places = prefixes.select("id", "size", F.posexplode("prefix").alias("place", "gram"))
+    repeated = written(places.groupBy("gram").count().where("count > 1").select("gram"), "repeated")
+    places = places.where(bloom.may_contain(bloom.filter_words(repeated, F.col("gram")).scalar(), F.col("gram")))
     hubs = places.groupBy("gram").agg(F.min(F.struct("place", "size", "id")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = written(places.join(hubs, "gram"), "shared")
 
