@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warcweave.operators.routing import ROUTES
+from warcweave.plans import commits
 from warcweave.plans.captures import capture_rows
+from warcweave.plans.commits import path_exists
 from warcweave.plans.folder_reports import DEFAULT_MAX_CHARS, file_text, sentinel_text
-from warcweave.sources.readers import binary_scan, warc_scan
+from warcweave.sources.listing import list_files
+from warcweave.sources.readers import binary_scan, register_sources, warc_scan
 
 SCAN_KEY = ("archive_path", "record_index")
 TABLE_COLUMNS = ["archive_path", "record_index", "id", "content_type", "content", "mime", "status", "error", "route"]
+TABLE_SCHEMA = "archive_path string, record_index bigint, id string, content_type string, content string, mime string, status string, error string, route string"
 
 
 def _require(*paths: str | None) -> None:
@@ -32,13 +36,6 @@ def _require(*paths: str | None) -> None:
             raise ValueError("input and output paths are required")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def crawl_captures(records: DataFrame) -> DataFrame:
     """Crawl-job rows of scanned records (keyed by archive_path and record_index)."""
     return capture_rows(records, key=SCAN_KEY, dedupe=False)
@@ -81,20 +78,44 @@ def read_sequence_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rdd, "id string, content string")
 
 
-def write_route_table(rows: DataFrame, output_path: str, overwrite: bool = False) -> None:
-    rows.select(*TABLE_COLUMNS).write.mode("overwrite" if overwrite else "errorifexists").partitionBy(
-        "route"
-    ).parquet(output_path)
-
-
-def crawl_to_route_table(spark: SparkSession, input_path: str, output_path: str, overwrite: bool = False) -> DataFrame:
+def crawl_to_route_table(spark: SparkSession, input_path: str, output_path: str, overwrite: bool = False, group_size: int | None = None) -> DataFrame:
     """Archive folder to one Parquet table of capture text partitioned by route; returns the
-    table read back."""
+    table read back.
+
+    The table is committed in groups of ``group_size`` archives, by default eight for each core of the
+    cluster. :func:`resume_crawl_to_route_table` completes the table of a run that was stopped.
+    """
     _require(input_path, output_path)
-    if not overwrite and path_exists(spark, output_path):
+    if overwrite:
+        spark.createDataFrame([], TABLE_SCHEMA).write.mode("overwrite").partitionBy("route").parquet(output_path)
+    elif path_exists(spark, output_path):
         raise FileExistsError(output_path)
-    write_route_table(crawl_captures(warc_scan(spark, input_path)), output_path, overwrite)
-    return spark.read.parquet(output_path).select(*TABLE_COLUMNS)
+    return _completed(spark, input_path, output_path.rstrip("/"), group_size)
+
+
+def resume_crawl_to_route_table(spark: SparkSession, input_path: str, table_path: str, group_size: int | None = None) -> DataFrame:
+    """Crawl only the archives that the table lacks, and return the table.
+
+    It then equals that of one whole run. Committed archives are not read again, and when all are
+    committed nothing changes. Rows of archives that were not committed are in hidden files only.
+    """
+    _require(input_path, table_path)
+    table_path = table_path.rstrip("/")
+    if path_exists(spark, table_path) and not path_exists(spark, f"{table_path}/{commits.GROUPS}"):
+        raise ValueError(f"{table_path} was not written by the crawl job")
+    return _completed(spark, input_path, table_path, group_size)
+
+
+def _completed(spark: SparkSession, input_path: str, table_path: str, group_size: int | None) -> DataFrame:
+    register_sources(spark)
+    commits.recovered(spark, table_path)
+    pending = commits.without_committed(spark, [f.relative for f in list_files(input_path)], table_path)
+    size = group_size or 8 * spark.sparkContext.defaultParallelism
+    for start in range(0, len(pending), size):
+        archives = pending[start : start + size]
+        rows = crawl_captures(spark.read.format("warc").option("files", "\n".join(archives)).load(input_path))
+        commits.publish(spark, commits.write_group(rows.select(*TABLE_COLUMNS), archives, table_path, "route"), table_path)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*TABLE_COLUMNS)
 
 
 def folder_rows(files: DataFrame, max_chars: int = DEFAULT_MAX_CHARS) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from warcweave.session import ship_package
-from warcweave.sources import arrivals, files, listing, warc
+from warcweave.sources import arrivals, files, listing, warc, warc_sink
 from warcweave.sources.files import FolderDataSource
 from warcweave.sources.warc import WarcDataSource
 
 # Streaming sources are planned by a Python process on the driver that does not see files added
 # with addPyFile, so the source modules travel by value inside the pickled data source.
-for _module in (listing, arrivals, warc, files):
+for _module in (listing, arrivals, warc_sink, warc, files):
     cloudpickle.register_pickle_by_value(_module)
 
 

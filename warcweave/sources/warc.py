@@ -25,6 +25,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from warcweave.sources.arrivals import ArrivalsReader
 from warcweave.sources.listing import Listed, list_files, open_input
+from warcweave.sources.warc_sink import ArchiveWriter
 
 SCHEMA = (
     "archive_path string, record_index bigint, warc_version string, "
@@ -349,3 +350,8 @@ class WarcDataSource(DataSource):
 
     def streamReader(self, schema):
         return WarcStreamReader(self.options)
+
+    def writer(self, schema, overwrite: bool):
+        if overwrite:
+            raise ValueError("archives are only added, not replaced: use mode append")
+        return ArchiveWriter(self.options)
