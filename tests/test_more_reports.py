@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import tables_folder
 from warcweave.formats import rtf
+from warcweave.operators import records as record_operators
 from warcweave.plans import captures, crawl_reports, folder_reports, records
 from warcweave.plans import rtf as rtf_plan
 from warcweave.tables import read_table
@@ -236,3 +237,26 @@ def test_capture_index_written_for_lookups(spark, sf_dir, tmp_path):
     hit = back.where(back.target_uri == uri)
     assert hit.count() == index.where(index.target_uri == uri).count()
     assert "PushedFilters: [IsNotNull(target_uri), EqualTo(target_uri" in hit._jdf.queryExecution().executedPlan().toString()
+
+
+def _python_steps(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+
+def test_copies_leave_before_texts_are_extracted(spark, tmp_path, monkeypatch):
+    """Made-up records with copies in the same file and in others, and keys with nulls."""
+    rows = [(f"a{i % 3}.warc" if i % 7 else None, i, "WARC/1.0", [("WARC-Type", "resource"), ("WARC-Target-URI", f"http://a.example/{i}"), ("WARC-Date", "2015-02-14T09:09:21Z")], bytearray(b"text %d" % i)) for i in range(60)]
+    schema = "archive_path string, record_offset long, warc_version string, headers array<struct<name:string,value:string>>, block binary"
+    spark.createDataFrame(rows + rows[::2] + rows[::5], schema).repartition(4).write.parquet(f"{tmp_path}/warc_records.parquet")
+    texts = captures.extract_capture_text(spark, str(tmp_path))
+    assert sorted(r.content for r in texts.collect()) == sorted(f"text {i}" for i in range(60))
+    plan = captures.extract_capture_text(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "LeftAnti" in plan
+    assert records.repeated_record_removal(spark, str(tmp_path)).count() == 60
+    monkeypatch.setattr(record_operators, "MOST_SURPLUS", 3)
+    assert sorted(r.content for r in captures.extract_capture_text(spark, str(tmp_path)).collect()) == sorted(f"text {i}" for i in range(60))
+
+
+def test_types_are_detected_once(spark, sf_dir):
+    for report in (folder_reports.extract_docx_text, folder_reports.extract_html_text, folder_reports.container_members):
+        assert _python_steps(report(spark, sf_dir)) <= 2, report.__name__

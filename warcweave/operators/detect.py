@@ -25,10 +25,14 @@ def _starts(data: Column, sig: bytes) -> Column:
 
 
 @pandas_udf(StringType())
-def _python_type(data: pd.Series) -> pd.Series:
+def _sniffed(data: pd.Series) -> pd.Series:
     return data.map(lambda b: None if b is None else sniff.detect(bytes(b)))
 
 
+#: Plans with a filter on the type would evaluate a deterministic function twice.
+_python_type = _sniffed.asNondeterministic()
+
+
 def is_zip(data: Column) -> Column:
     return F.coalesce(
         _starts(data, b"PK\x03\x04") | _starts(data, b"PK\x05\x06"), F.lit(False)

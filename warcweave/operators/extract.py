@@ -154,7 +154,7 @@ def _pdf_pages(data: pd.Series) -> pd.Series:
 def pdf_pages_udf(data: Column) -> Column:
     """Page texts of a PDF in page-tree order; NULL when the file cannot be read."""
     ship_package()
-    return pandas_udf(_pdf_pages, PAGES_TYPE)(data)
+    return pandas_udf(_pdf_pages, PAGES_TYPE).asNondeterministic()(data)
 
 
 def _members(data, mime, max_inflated, max_members, max_depth):
@@ -183,4 +183,4 @@ def container_members_udf(
             [_members(d, m, max_inflated, max_members, max_depth) for d, m in zip(data, mime)]
         )
 
-    return pandas_udf(run, MEMBERS_TYPE)
+    return pandas_udf(run, MEMBERS_TYPE).asNondeterministic()  # so that no plan unpacks a file twice

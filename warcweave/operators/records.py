@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warcweave.functions.dates import capture_time, compact_date
 from warcweave.functions.headers import ascii_lower, header_value
 from warcweave.functions.http import http_envelope
 from warcweave.functions.urls import capture_id, strip_brackets, url_parts
+from warcweave.tables import read_table, written
 
 DEFAULT_KEY = ("archive_path", "record_offset")
 
@@ -32,6 +33,29 @@ def distinct_records(df: DataFrame, key: Sequence[str] = DEFAULT_KEY) -> DataFra
     return df.dropDuplicates(list(key))
 
 
+#: Places of surplus copies that every task may hold, at 16 bytes each.
+MOST_SURPLUS = 2_000_000
+
+
+def read_distinct_records(spark: SparkSession, tables_dir: str, name: str = "warc_records", key: Sequence[str] = DEFAULT_KEY) -> DataFrame:
+    """A Parquet table with one row for each key, found without moving the other columns.
+
+    Copies are looked for among the keys alone. Their places, by file and row, then go to all tasks, which
+    leave those rows out as they read. Tables with more than ``MOST_SURPLUS`` copies are shuffled by key instead.
+    """
+    table = read_table(spark, tables_dir, name)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    places = table.select(*key, place.alias("place"))
+    repeated = places.groupBy(*key).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = written(repeated.select(F.struct(*key).alias("key"), "first"), "repeated-keys")
+    surplus = written(places.join(repeated, F.struct(*key) == F.col("key")).where("place <> first").select("place.file", "place.row"), "surplus-rows")
+    if surplus.count() > MOST_SURPLUS:
+        return distinct_records(table, key)
+    marked = table.select("*", place.alias("_place"))
+    left = marked.join(F.broadcast(surplus), (F.col("_place.file") == F.col("file")) & (F.col("_place.row") == F.col("row")), "left_anti")
+    return left.drop("_place")
+
+
 def warc_type(headers: Column) -> Column:
     """WARC-Type lower-cased (NULL if absent)."""
     return F.lower(header_value(headers, "WARC-Type"))

@@ -3,8 +3,8 @@
 ``capture_rows`` is the heart of the crawl job. For every record kept by the bookkeeping filters
 it builds the capture id, detects the media type from the payload, extracts text (raw markup for
 text/html), and turns failures into ERROR rows, all in one map-side pass. When the input may list a
-record more than once (an ingested table), repeated rows are removed *after* extraction, on the
-narrow result, so record blocks never cross the network.
+record more than once (an ingested table), surplus rows are left out by their place in its files, so neither
+blocks nor texts cross the network.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from warcweave.operators.records import (
     content_length_short,
     distinct_records,
     drop_bookkeeping,
+    read_distinct_records,
     spread,
     with_record_fields,
 )
@@ -85,7 +86,7 @@ def capture_rows(
 
 
 def table_capture_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return capture_rows(spread(read_table(spark, tables_dir, "warc_records")))
+    return capture_rows(spread(read_distinct_records(spark, tables_dir)), dedupe=False)
 
 
 def extract_capture_text(spark: SparkSession, tables_dir: str) -> DataFrame:
