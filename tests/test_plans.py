@@ -39,8 +39,6 @@ def test_capture_rows_run_each_udf_once(spark, sf_dir):
 
 def test_unused_text_is_not_shuffled(spark, sf_dir):
     df = crawl_reports.host_capture_summary(spark, sf_dir)
-    exchanges = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning(archive_path" in line]
-    assert exchanges
-    optimized = df._jdf.queryExecution().optimizedPlan().toString()
-    dedupe = [line for line in optimized.split("\n") if "Aggregate [archive_path" in line]
-    assert dedupe and all("content" not in line for line in dedupe)
+    assert "Exchange hashpartitioning(archive_path" not in df._jdf.queryExecution().executedPlan().toString()
+    aggregates = [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate [" in line]
+    assert aggregates and all("content" not in line and "block" not in line for line in aggregates)
