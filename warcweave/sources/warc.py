@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -80,10 +80,10 @@ def _next_member(file, start: int) -> int | None:
         start += 1
 
 
-def _gzip_pieces(file) -> Iterator[bytes | str | None]:
-    """Decompressed data of all gzip members, with None before a member that begins with a record and
-    a message after one that is damaged."""
-    start, raw = 0, b""
+def _gzip_pieces(file, start: int = 0) -> Iterator[bytes | str | int]:
+    """Decompressed data of all gzip members from ``start`` on, with its place before a member that begins with a
+    record and a message after one that is damaged."""
+    raw = b""
     while True:
         member, used, first = zlib.decompressobj(wbits=31), 0, True
         try:
@@ -106,13 +106,13 @@ def _gzip_pieces(file) -> Iterator[bytes | str | None]:
                 if first and data:
                     first = False
                     if data.startswith(b"WARC/"):
-                        yield None
+                        yield start
                 if data:
                     yield data
             start += used
         except zlib.error as exc:
             if first:  # nothing of it could be read, so the damage isn't the record's in front
-                yield None
+                yield start
             yield f"damaged gzip member: {exc}"
             following = _next_member(file, start + 1)
             if following is None:
@@ -125,11 +125,14 @@ class ByteSource:
     """Buffered reads over the pieces of a file, part by part.
 
     A part ends where a gzip member begins with a record, and after damage, which ``damage`` then
-    describes. Reads stop at the end of a part until ``next_part`` is called.
+    describes. Reads stop at the end of a part until ``next_part`` is called. ``part_start`` is the part's
+    place in the file, and ``offset`` that of the next byte in the part's data.
     """
 
-    def __init__(self, pieces: Iterator[bytes | str | None]) -> None:
+    def __init__(self, pieces: Iterator[bytes | str | int], start: int = 0) -> None:
         self.pieces = pieces
+        self.part_start = self.next_start = start
+        self.dropped = 0
         self.buf = bytearray()
         self.pos = 0
         self.part_done = self.file_done = False
@@ -143,8 +146,10 @@ class ByteSource:
             self.part_done = True
             self.file_done = piece is self
             self.damage = piece if isinstance(piece, str) else None
+            self.next_start = piece if isinstance(piece, int) else self.next_start
             return False
         if self.pos:
+            self.dropped += self.pos
             del self.buf[: self.pos]
             self.pos = 0
         self.buf += piece
@@ -153,8 +158,13 @@ class ByteSource:
     def next_part(self) -> bool:
         """Go on with the next part, if the file has one."""
         self.part_done, self.damage = self.file_done, None
+        self.part_start, self.dropped = self.next_start, -self.pos
         return not self.file_done
 
+    @property
+    def offset(self) -> int:
+        return self.dropped + self.pos
+
     def read_line(self) -> bytes | None:
         """Next line including its line end, or what is left at the end (None when nothing is)."""
         searched = 0
@@ -245,29 +255,66 @@ def _read_record(src: ByteSource, first_line: bytes) -> Record:
     return version, headers, block, None
 
 
-def read_records(src: ByteSource) -> Iterator[Record]:
-    """``(version, headers, block, scan_error)`` for each record of a byte source."""
+def read_records(src: ByteSource, stop: Callable[[int, int], bool] = lambda part, offset: False) -> Iterator[tuple[int, int, Record]]:
+    """``(part_start, offset, (version, headers, block, scan_error))`` for each record of a byte source.
+
+    The first two say where it begins. Reading ends in front of the first record for which ``stop(part_start, offset)`` holds.
+    """
     reported = False
     while True:
+        part, offset = src.part_start, src.offset
         line = src.read_line()
         if line is None:
             if src.damage and not reported:
-                yield None, [], b"", src.damage
+                yield part, offset, (None, [], b"", src.damage)
             if not src.next_part():
                 return
             reported = False
         elif line.strip():
+            if stop(part, offset):
+                return
             record = _read_record(src, line)
             reported = record[3] is not None
-            yield record
+            yield part, offset, record
+
+
+def is_packed(file) -> bool:
+    """Whether a file is gzip data, by its magic bytes."""
+    file.seek(0)
+    return file.read(2) == b"\x1f\x8b"
+
+
+def byte_source(file, packed: bool, start: int = 0) -> ByteSource:
+    """The data of an archive file from ``start`` on, where a record or gzip member begins."""
+    file.seek(start)
+    return ByteSource(_gzip_pieces(file, start) if packed else _plain_pieces(file), start)
+
+
+def next_start(file, packed: bool, start: int) -> int | None:
+    """Place of the first record, or gzip member with one, that seems to begin at ``start`` or behind it.
+
+    In plain files it may lie within a block that holds an archive itself.
+    """
+    if packed:
+        return _next_member(file, start)
+    at = max(0, start - 4)
+    file.seek(at)
+    held = b""
+    while chunk := file.read(CHUNK):
+        held += chunk
+        for found in _NEXT_RECORD.finditer(held):
+            if at + found.end() >= start:
+                return at + found.end()
+        cut = max(0, len(held) - _LONGEST_HEADER)
+        at, held = at + cut, held[cut:]
+    return None
 
 
 def read_archive(path: str) -> Iterator[Record]:
     """Records of one archive file; gzip is recognised by its magic bytes, whatever the file name."""
     with open_input(path) as file:
-        packed = file.read(2) == b"\x1f\x8b"
-        file.seek(0)
-        yield from read_records(ByteSource(_gzip_pieces(file) if packed else _plain_pieces(file)))
+        for _, _, record in read_records(byte_source(file, is_packed(file))):
+            yield record
 
 
 class ArchivePartition(InputPartition):
