@@ -192,3 +192,27 @@ def test_fixity(spark):
     assert found == {("a0", 70_000, "changed"), ("a2", 1199 * 70_000, "changed"), ("a1", 140_000, "missing"), ("a1", 3, "added"), ("c", 1, "added")}
     assert fixity.damaged_records(hashes[0], hashes[0]).count() == 0
     assert fixity.damaged_records(hashes[0].limit(0), hashes[0].limit(0)).count() == 0
+
+
+def test_fixity_of_replicas_that_lost_bytes(spark):
+    """A record cut out of an archive moves all that follow; made-up records of several lengths, some of them equal."""
+    sizes = [900 + 37 * (i % 7) for i in range(6000)]
+    whole = [(i, b"same" if i % 10 == 3 else b"%d" % i, size) for i, size in enumerate(sizes)]
+
+    def hashes(records):
+        rows = []
+        for archive in ("a", "b"):
+            at = 0
+            for _, data, size in records[archive]:
+                rows.append((archive, at, data))
+                at += size
+        return fixity.record_hashes(spark.createDataFrame(rows, "archive_path string, record_offset long, record binary"), F.col("record"))
+
+    places = [sum(sizes[:i]) for i in (2000, 3500, 4001)]
+    cut = [r for r in whole if r[0] != 2000]
+    cut = [(i, b"bad", size + 5) if i == 3500 else (i, b"worse", size) if i == 4001 else (i, data, size) for i, data, size in cut]
+    original = hashes({"a": whole, "b": whole})
+    found = fixity.damaged_records(original, hashes({"a": cut, "b": whole})).collect()
+    assert sorted((r.archive_path, r.record_offset, r.status) for r in found) == [("a", places[0], "missing"), ("a", places[1], "changed"), ("a", places[2], "changed")]
+    back = fixity.damaged_records(hashes({"a": whole[:5], "b": []}), hashes({"a": [whole[0], (9, b"new", 50), *whole[1:5]], "b": []})).collect()
+    assert [(r.record_offset, r.status) for r in back] == [(900, "added")]
