@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from warcweave.functions.headers import header_value
 from warcweave.operators.records import with_record_fields
+from warcweave.plans.positions import archive_positions
+from warcweave.plans.search import body_text
 from warcweave.session import ship_package
 from warcweave.sources.listing import list_files
 from warcweave.sources.readers import register_sources, warc_scan
@@ -166,3 +168,33 @@ def site_records(spark: SparkSession, path: str) -> DataFrame:
     records = with_record_fields(warc_scan(spark, path))
     first = F.regexp_extract("archive_path", r"([0-9]+)\.warc\.gz$", 1).cast("long")
     return records.select(site_of(F.col("host")).alias("site"), (first + F.col("record_index")).alias("record_index"), "headers", "block")
+
+
+def write_text_archives(spark: SparkSession, input_path: str, route_table: DataFrame, output_path: str) -> DataFrame:
+    """Write the text of a crawl as archives of ``conversion`` records; returns the new records.
+
+    ``route_table`` is the crawl job's output for the archives of ``input_path``. Each successful capture gives a record that
+    refers to its source, at the same relative path and in the same order; pages come as their body text. Archives without
+    text become empty files. Record ids follow from the source's place, so tasks that run again write the same.
+    """
+    if not input_path or not output_path:
+        raise ValueError("input and output paths are required")
+    sources = archive_positions(spark, input_path).select("archive_path", "record_index", *(header_value(F.col("headers"), name).alias(name) for name in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date")))
+    text = F.when(F.col("route") == "html", body_text(F.col("mime"), F.col("content"))).otherwise(F.col("content"))
+    texts = route_table.where("status = 'ok'").select("archive_path", "record_index", F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("block"))
+
+    digest = F.md5(F.concat_ws("\n", F.lit("conversion"), "archive_path", "record_index", "WARC-Record-ID"))
+    own_id = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
+    fields = {
+        "WARC-Type": F.lit("conversion"), "WARC-Record-ID": own_id, "WARC-Refers-To": F.when(F.trim("WARC-Record-ID") != "", F.col("WARC-Record-ID")),
+        "WARC-Target-URI": F.col("WARC-Target-URI"), "WARC-Date": F.col("WARC-Date"), "Content-Type": F.lit("text/plain"), "Content-Length": F.octet_length("block").cast("string"),
+    }
+    headers = F.filter(F.array(*(F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in fields.items())), lambda h: h["value"].isNotNull())
+    records = texts.join(sources, ["archive_path", "record_index"]).select("archive_path", "record_index", F.lit("WARC/1.0").alias("warc_version"), headers.alias("headers"), "block")
+
+    archives = spark.createDataFrame([(f.relative,) for f in list_files(input_path)], "archive_path string")
+    empty = archives.join(route_table.where("status = 'ok'").select("archive_path").distinct(), "archive_path", "left_anti")
+    rows = records.unionByName(empty, allowMissingColumns=True)
+    tasks = min(max(1, archives.count()), 10_000)
+    _save(rows.repartition(tasks, "archive_path").sortWithinPartitions("archive_path", "record_index"), output_path)
+    return warc_scan(spark, output_path)

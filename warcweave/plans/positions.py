@@ -100,9 +100,8 @@ def read_places(places: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
 
     ``places`` has the columns of a record's place. Records that lie close together are read by one task.
     """
-    schema = places.schema
-    names = [name for name in schema.names if name != "block"]
-    kept = places.select(*names)
+    ship_package(places.sparkSession)
+    kept = places.drop("block")
     near = kept.repartition(F.col("file"), F.floor(F.col("position") / range_bytes)).sortWithinPartitions("file", "position", "skip")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
