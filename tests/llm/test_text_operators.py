@@ -155,8 +155,13 @@ def test_main_text_in_many_marked_blocks():
     assert main_text.main_text(page).count("paragraph") == 48
 
 
+def test_main_text_without_buttons():
+    page = f"<article>{_STORY}<button class='x'>Click <b>me</b></button>{_STORY}<button>{_STORY}</article>"
+    assert main_text.main_text(page) == "\n\n".join([_STORY[3:-4].strip()] * 3)
+
+
 def test_main_text_takes_any_string():
-    for page in ("<" * 20_000, "<div>" * 5_000 + "x", '<a b="', "</p></div>x", "<!-- open", "<script>open"):
+    for page in ("<" * 20_000, "<div>" * 5_000 + "x", '<a b="', "</p></div>x", "<!-- open", "<script>open", "<button>x" * 20_000):
         assert isinstance(main_text.main_text(page), str)
 
 

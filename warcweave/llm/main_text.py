@@ -26,6 +26,7 @@ from warcweave.session import ship_package
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|textarea|iframe|svg|object|select|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
+    |<button\b[^>]*+>(?:(?!</?button\b).)*+</button\s*+>
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<(?P<end2>/?)(?P<tag2>[a-z][^\s/>]*+)(?P<rest2>[^>]*+)>
     |<[!?/][^>]*+>""",
