@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,15 @@ def test_ranked_search(spark, sf_dir, tmp_path):
     assert [r.score for r in rows] == pytest.approx(best, rel=1e-2)
     with pytest.raises(ValueError):
         search.search_index(spark, path, " - ")
+
+
+def test_pages_reach_python_workers_in_small_batches(spark):
+    pages = spark.range(0, 3000, 1, 1).select(F.lit("a").alias("archive_path"), F.col("id").alias("record_index"), F.lit("i").alias("id"), F.lit("text/html").alias("mime"), F.lit("html").alias("route"), F.concat(F.lit("<p>"), F.repeat(F.lit("x"), F.lit(10_000))).alias("content"))
+    texts = search.page_text(pages).select("text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 8_000_000

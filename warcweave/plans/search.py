@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from warcweave.formats.markup import html_text
 from warcweave.operators.records import DEFAULT_KEY
 from warcweave.plans.captures import table_capture_rows
-from warcweave.session import shared_dir, ship_package
+from warcweave.session import bound_batches, shared_dir, ship_package
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 
@@ -31,6 +31,7 @@ def body_text(mime: Column, content: Column) -> Column:
 def page_text(route_table: DataFrame) -> DataFrame:
     """Body text of the ``html`` route of a table that the crawl job wrote."""
     ship_package(route_table.sparkSession)
+    bound_batches(route_table.sparkSession)
     pages = route_table.where(F.col("route") == "html")
     return pages.select("archive_path", "record_index", "id", "mime", body_text(F.col("mime"), F.col("content")).alias("text"))
 
