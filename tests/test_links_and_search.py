@@ -125,6 +125,20 @@ def test_ranked_search(spark, sf_dir, tmp_path):
         search.search_index(spark, path, " - ")
 
 
+def test_term_index_names_captures_by_number(spark, tmp_path):
+    rows = [("a.warc", 0, "http::a::/::::1", "Sõna sõna, teine 2"), ("a.warc", 1, "http::a::/b::::1", "teine"), ("b.warc", 0, "http::b::/::::1", " - "), ("b.warc", 1, None, None)]
+    found = spark.createDataFrame(rows, "archive_path string, record_offset long, id string, content string")
+    path = str(tmp_path / "index")
+    search.write_term_index(found.withColumns({"mime": F.lit("text/plain"), "status": F.lit("ok")}), path)
+    terms = spark.read.parquet(f"{path}/terms")
+    assert {name for name, kind in terms.dtypes if kind == "string"} == {"term"}
+    documents = spark.read.parquet(f"{path}/documents")
+    assert documents.count() == 4
+    counts = terms.join(documents.select("document", "archive_path", "record_offset"), "document").collect()
+    assert sorted((r.term, r.archive_path, r.record_offset, r.n_terms, r.n) for r in counts) == [("2", "a.warc", 0, 4, 1), ("sõna", "a.warc", 0, 4, 2), ("teine", "a.warc", 0, 4, 1), ("teine", "a.warc", 1, 1, 1)]
+    assert [(r.rank, r.archive_path, r.record_offset) for r in search.search_index(spark, path, "teine").collect()] == [(1, "a.warc", 1), (2, "a.warc", 0)]
+
+
 def test_pages_reach_python_workers_in_small_batches(spark):
     pages = spark.range(0, 3000, 1, 1).select(F.lit("a").alias("archive_path"), F.col("id").alias("record_index"), F.lit("i").alias("id"), F.lit("text/html").alias("mime"), F.lit("html").alias("route"), F.concat(F.lit("<p>"), F.repeat(F.lit("x"), F.lit(10_000))).alias("content"))
     texts = search.page_text(pages).select("text")
