@@ -15,7 +15,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from warcweave.formats import sniff
-from warcweave.session import ship_package
+from warcweave.session import bound_batches, ship_package
 
 OCTET = "application/octet-stream"
 
@@ -62,6 +62,7 @@ def _xml_root(probe: Column) -> Column:
 def detect_mime(data: Column) -> Column:
     """Media type of a binary column by the ordered content rules (see ``formats.sniff.detect``)."""
     ship_package()
+    bound_batches()
     probe = _probe(data)
     local = F.element_at(F.split(_xml_root(probe), ":"), -1)
     xml_type = (

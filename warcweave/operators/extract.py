@@ -16,7 +16,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
 from warcweave.formats import containers, dispatch, pdf
-from warcweave.session import ship_package
+from warcweave.session import bound_batches, ship_package
 
 EXTRACT_SCHEMA = StructType(
     [
@@ -32,6 +32,7 @@ META_CHARSET = r"(?i)<meta[^>]*?charset\s*=\s*[\"']?\s*([A-Za-z0-9._:-]+)"
 
 def _make_udf(html_markup: bool, max_inflated: int, max_members: int, max_depth: int):
     ship_package()
+    bound_batches()
 
     def run(mime: pd.Series, data: pd.Series) -> pd.DataFrame:
         rows = []
@@ -154,6 +155,7 @@ def _pdf_pages(data: pd.Series) -> pd.Series:
 def pdf_pages_udf(data: Column) -> Column:
     """Page texts of a PDF in page-tree order; NULL when the file cannot be read."""
     ship_package()
+    bound_batches()
     return pandas_udf(_pdf_pages, PAGES_TYPE).asNondeterministic()(data)
 
 
@@ -177,6 +179,7 @@ def container_members_udf(
 ):
     """UDF of (payload, mime) giving every member, recursively; limits are off unless given."""
     ship_package()
+    bound_batches()
 
     def run(data: pd.Series, mime: pd.Series) -> pd.Series:
         return pd.Series(
