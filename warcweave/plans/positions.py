@@ -18,7 +18,7 @@ from warcweave.functions.dates import capture_time
 from warcweave.functions.headers import header_value
 from warcweave.functions.urls import strip_brackets
 from warcweave.operators.records import warc_type
-from warcweave.session import ship_package
+from warcweave.session import bound_batches, ship_package
 from warcweave.sources.listing import list_files
 from warcweave.sources.positions import locate, read_located
 from warcweave.sources.warc import ARROW_SCHEMA, BATCH_BYTES, BATCH_ROWS
@@ -69,6 +69,7 @@ def archive_positions(spark: SparkSession, input_path: str, range_bytes: int = R
     if not input_path or range_bytes < 1:
         raise ValueError("an archive folder path and a positive range are required")
     ship_package(spark)
+    bound_batches(spark)
     listed = [(f.relative, f.path, f.size) for f in list_files(input_path) if f.size]
     files = spark.createDataFrame(listed, "archive_path string, file string, size long")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long")))
@@ -101,6 +102,7 @@ def read_places(places: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     ``places`` has the columns of a record's place. Records that lie close together are read by one task.
     """
     ship_package(places.sparkSession)
+    bound_batches(places.sparkSession)
     kept = places.drop("block")
     near = kept.repartition(F.col("file"), F.floor(F.col("position") / range_bytes)).sortWithinPartitions("file", "position", "skip")
 
