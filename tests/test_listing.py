@@ -6,7 +6,7 @@ import pytest
 from pyarrow import fs as pafs
 
 from warcweave.sources import listing
-from warcweave.sources.listing import Listed, is_hidden, list_files, open_input, pack_by_size
+from warcweave.sources.listing import Listed, is_hidden, list_files, open_input, pack_by_size, shared_out
 
 
 def test_hidden_names():
@@ -59,3 +59,12 @@ def test_paths_keep_their_scheme(monkeypatch):
     monkeypatch.setattr(listing, "open_fs", lambda uri: (memory, uri.split("://")[1]))
     assert [(x.path, x.relative) for x in list_files("store://bucket/crawl")] == [("store://bucket/crawl/a.warc", "a.warc")]
     assert open_input("store://bucket/crawl/a.warc").read() == b"WARC"
+
+
+def test_small_files_share_tasks():
+    day = dt.datetime(2020, 1, 1, tzinfo=dt.UTC)
+    files = [Listed(f"/a/{i}", f"{i}", size, day) for i, size in enumerate([1000] * 2000 + [10**9, 5, 10**9])]
+    groups = shared_out(files)
+    assert [f for group in groups for f in group] == files
+    assert len(groups) < 20 and all(len(group) == 1 or sum(f.size for f in group) <= 128 << 20 for group in groups)
+    assert shared_out([]) == [] and len(shared_out(files[:128])) == 128

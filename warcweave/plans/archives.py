@@ -17,7 +17,7 @@ from warcweave.operators.records import with_record_fields
 from warcweave.plans.positions import archive_positions
 from warcweave.plans.search import body_text
 from warcweave.session import bound_batches, ship_package
-from warcweave.sources.listing import list_files
+from warcweave.sources.listing import list_files, shared_out
 from warcweave.sources.readers import register_sources, warc_scan
 from warcweave.sources.warc import BATCH_BYTES, Record, read_archive
 from warcweave.tables import written
@@ -40,8 +40,9 @@ def _reread(spark: SparkSession, input_path: str, decisions: DataFrame, place: C
     """
     ship_package(spark)
     bound_batches(spark)
-    archives = spark.createDataFrame([(f.relative, f.path) for f in list_files(input_path)], "archive_path string, file string")
-    tasks = max(1, archives.count())
+    files = list_files(input_path)
+    archives = spark.createDataFrame([(f.relative, f.path) for f in files], "archive_path string, file string")
+    tasks = max(1, len(shared_out(files)))
     rows = archives.join(decisions, "archive_path", "left").repartition(min(tasks, 10_000), "archive_path")
 
     def batch(placed: list[Placed]) -> pa.RecordBatch:
